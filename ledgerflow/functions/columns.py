@@ -123,9 +123,9 @@ def money_label(v: ColumnOrName, style: str, symbol: str = "₹") -> Column:
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
     mag = F.abs(v.cast("decimal(38,0)"))
     if style == "lakh":
-        body = F.concat(F.format_string("%.1f", ratio_half_up(mag, F.lit(100000), 1).cast("decimal(38,1)")), F.lit("L"))
+        body = F.concat(ratio_half_up(mag, F.lit(100000), 1).cast("decimal(38,1)").cast("string"), F.lit("L"))
     elif style == "thousands":
-        tenths = F.format_string("%.1f", ratio_half_up(mag, F.lit(1000), 1).cast("decimal(38,1)"))
+        tenths = ratio_half_up(mag, F.lit(1000), 1).cast("decimal(38,1)").cast("string")
         body = F.concat(F.regexp_replace(tenths, r"\.0$", ""), F.lit("K"))
     elif style in ("indian", "western"):
         body = group_digits(mag.cast("string"), style)
