@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
@@ -50,7 +50,29 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False) -> None:
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
     else:
         g, e = normalise(got), normalise(expected)
-        if g != e:
+        if g != e and not _close(got, expected):
             only_g = list((g - e).items())[:5]
             only_e = list((e - g).items())[:5]
             raise AssertionError(f"rows differ: spark-only {only_g} duckdb-only {only_e}")
+
+
+def _key(row) -> tuple:
+    return tuple("" if isinstance(v, float) else repr(_norm(v)) for v in row)
+
+
+def _close(got, expected) -> bool:
+    """Row multisets equal up to float rounding: pair rows by their non-float
+    values and compare floats with a relative tolerance."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(sorted(got, key=_key), sorted(expected, key=_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None:
+                    if x is not y:
+                        return False
+                elif not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif _norm(x) != _norm(y):
+                return False
+    return True
