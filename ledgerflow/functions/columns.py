@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Shape of a date string that may be parsed: four, two and two ASCII digits.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Whitespace removed from both ends of a label before matching it to a
 # canonical value: space, tab, carriage return, line feed, no-break space.

@@ -11,7 +11,7 @@ REVENUE = "(CAST(price AS BIGINT) * CAST(quantity AS BIGINT))"
 
 
 def strict_date(col: str) -> str:
-    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\z') "
             f"THEN TRY_CAST({col} AS DATE) END)")
 
 
