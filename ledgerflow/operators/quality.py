@@ -138,13 +138,9 @@ CLEAN_ORDER = [
 ]
 
 
-def clean_order_lines(sales: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current, canonical, validated and enriched order lines.
-
-    Returns ``(clean, dropped)``: the kept current lines with revenue and month, and
-    the current lines that were dropped with the first rule they break.
-    """
-    current = latest_per_key(sales, ["order_id", "line_no"], "ingested_at")
+def flag_clean_order_lines(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Canonical labels and the parsed date on current lines, with ``reason``: the
+    first rule that drops the line from the clean table (null when kept)."""
     canon = canonicalize_labels(current, catalog).withColumn("order_date", strict_date("order_date"))
     reason = first_failure([
         ("order_date", F.col("order_date").isNull()),
@@ -153,10 +149,22 @@ def clean_order_lines(sales: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
         ("channel", F.col("channel").isNull()),
         ("region", F.col("region").isNull()),
     ])
-    flagged = canon.withColumn("reason", reason)
-    clean = (flagged.filter(F.col("reason").isNull())
-             .withColumn("revenue", revenue())
-             .withColumn("month", F.month("order_date"))
-             .select(*CLEAN_ORDER))
-    dropped = flagged.filter(F.col("reason").isNotNull())
-    return clean, dropped
+    return canon.withColumn("reason", reason)
+
+
+def kept_clean_lines(flagged: DataFrame) -> DataFrame:
+    """The kept lines of :func:`flag_clean_order_lines`, with revenue and month."""
+    return (flagged.filter(F.col("reason").isNull())
+            .withColumn("revenue", revenue())
+            .withColumn("month", F.month("order_date"))
+            .select(*CLEAN_ORDER))
+
+
+def clean_order_lines(sales: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current, canonical, validated and enriched order lines.
+
+    Returns ``(clean, dropped)``: the kept current lines with revenue and month, and
+    the current lines that were dropped with the first rule they break.
+    """
+    flagged = flag_clean_order_lines(latest_per_key(sales, ["order_id", "line_no"], "ingested_at"), catalog)
+    return kept_clean_lines(flagged), flagged.filter(F.col("reason").isNotNull())
