@@ -19,13 +19,17 @@ from ledgerflow.operators.ranking import top_products
 ROLLUP_KEYS = ["category", "region", "channel", "product", "month_start"]
 
 
-def sales_rollup(sales: DataFrame) -> DataFrame:
+def sales_rollup(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Additive measures per label combination and order month (null month for
     rows without a valid date): rows, non-null order ids, units, revenue sum,
-    number of non-null revenues and largest revenue."""
+    number of non-null revenues and largest revenue. ``keys`` narrows the rollup
+    to the dimensions one dataset needs."""
     rev = revenue()
-    return (sales.withColumn("month_start", F.trunc(strict_date("order_date"), "month"))
-            .groupBy(*ROLLUP_KEYS)
+    keys = keys or ROLLUP_KEYS
+    out = sales
+    if "month_start" in keys:
+        out = out.withColumn("month_start", F.trunc(strict_date("order_date"), "month"))
+    return (out.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("order_id").alias("orders"),
                  F.sum(F.col("quantity").cast("long")).alias("units"),

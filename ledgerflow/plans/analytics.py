@@ -7,6 +7,8 @@ have no statement: their tests check the error bounds instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerflow.operators import approx, customers, ranking, segments, timeserie
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE, big_sum, ratio_half_up
 from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.workspace import run_dir
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +232,14 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.hot_keys(_lines(spark, data_dir), "product_id", 0.01)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
     """Customers grouped by recency, frequency and spend with k-means over their
-    current order lines; segment 1 has the highest mean spend."""
-    return segments.kmeans_segments(customers.rfm_features(_current(spark, data_dir)), k)
+    current order lines; segment 1 has the highest mean spend.
+
+    The per-customer features are written once; scaling, every k-means iteration
+    and the final assignment read that table instead of recomputing the current
+    lines from the raw feed."""
+    out = out_dir or run_dir(spark, "customer_segments")
+    customers.rfm_features(_current(spark, data_dir)).write.mode("overwrite").parquet(os.path.join(out, "features"))
+    features = spark.read.parquet(os.path.join(out, "features"))
+    return segments.kmeans_segments(features, k)

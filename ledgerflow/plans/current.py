@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.columns import revenue
 from ledgerflow.operators import quality
 from ledgerflow.plans.analytics import CURRENT_LINES_SQL
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE
@@ -46,18 +47,26 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the clean, current, validated and enriched sales table and a
     quarantine of the current lines it drops; return the clean table.
 
-    The canonicalised current lines are written once with their drop reason, and
-    both outputs are split from that written table."""
+    Both outputs come from one write partitioned by ``status`` (``clean`` or
+    ``quarantine``), so the current lines are computed once."""
     out = out_dir or run_dir(spark, "clean_order_lines")
     lines = read_table(spark, data_dir, "order_lines")
     catalog = read_table(spark, data_dir, "product_catalog")
     current = quality.latest_per_key(lines, ORDER_LINE_KEYS, "ingested_at")
     flagged = quality.flag_clean_order_lines(current, catalog)
-    flagged.write.mode("overwrite").parquet(os.path.join(out, "_flagged"))
-    flagged = spark.read.parquet(os.path.join(out, "_flagged"))
-    quality.kept_clean_lines(flagged).write.mode("overwrite").parquet(os.path.join(out, "clean"))
-    flagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "clean"))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    enriched = (flagged.withColumn("revenue", F.when(F.col("reason").isNull(), revenue()))
+                .withColumn("month", F.when(F.col("reason").isNull(), F.month("order_date")))
+                .withColumn("status", status))
+    enriched.write.mode("overwrite").partitionBy("status").parquet(out)
+    return _part(spark, out, enriched, "clean").select(*quality.CLEAN_ORDER)
+
+
+def _part(spark: SparkSession, folder: str, written: DataFrame, status: str) -> DataFrame:
+    """One ``status`` partition of a table written by this module (empty if the
+    partition has no rows); the filter prunes the other partitions' files."""
+    return (spark.read.schema(written.schema).parquet(folder)
+            .filter(F.col("status") == status).drop("status"))
 
 
 _TRIM = "'^[ \\t\\r\\n\\x{00A0}]+|[ \\t\\r\\n\\x{00A0}]+$'"
@@ -88,13 +97,12 @@ WHERE order_date IS NOT NULL AND price IS NOT NULL AND price >= 0 AND quantity I
 
 
 def quarantine_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split raw lines into ``valid/`` and ``quarantine/`` (with the first broken
-    rule) under ``out_dir``; return the quarantine as written."""
+    """Split raw lines into ``status=valid`` and ``status=quarantine`` (with the
+    first broken rule) under ``out_dir`` in one partitioned write; return the
+    quarantine."""
     out = out_dir or run_dir(spark, "invalid_order_lines")
     flagged = quality.flag_invalid_order_lines(read_table(spark, data_dir, "order_lines"))
-    flagged.write.mode("overwrite").parquet(os.path.join(out, "_flagged"))
-    flagged = spark.read.parquet(os.path.join(out, "_flagged"))
-    flagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        os.path.join(out, "valid"))
-    flagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    split = flagged.withColumn("status", status)
+    split.write.mode("overwrite").partitionBy("status").parquet(out)
+    return _part(spark, out, split, "quarantine")

@@ -20,13 +20,13 @@ from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.workspace import run_dir
 
 
-def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.sales_rollup(read_table(spark, data_dir, "order_lines"))
+def _rollup(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    return ops.sales_rollup(read_table(spark, data_dir, "order_lines"), keys)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures: revenue, rows, regions, mean line revenue, top category."""
-    return ops.kpi_cards(_rollup(spark, data_dir))
+    return ops.kpi_cards(_rollup(spark, data_dir, ["category", "region"]))
 
 
 KPI_CARDS_SQL = f"""
@@ -74,7 +74,7 @@ ORDER BY 1
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.category_distribution(_rollup(spark, data_dir))
+    return ops.category_distribution(_rollup(spark, data_dir, ["category"]))
 
 
 def _positioned_sql(label: str, value_sql: str, share: bool) -> str:
@@ -91,14 +91,14 @@ CATEGORY_DISTRIBUTION_SQL = _positioned_sql("category", f"coalesce({big_sum(REVE
 
 
 def region_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.region_series(_rollup(spark, data_dir))
+    return ops.region_series(_rollup(spark, data_dir, ["region"]))
 
 
 REGION_SERIES_SQL = _positioned_sql("region", f"coalesce({big_sum(REVENUE)}, 0)", False)
 
 
 def channel_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.channel_split(_rollup(spark, data_dir))
+    return ops.channel_split(_rollup(spark, data_dir, ["channel"]))
 
 
 CHANNEL_SPLIT_SQL = _positioned_sql(
@@ -106,7 +106,7 @@ CHANNEL_SPLIT_SQL = _positioned_sql(
 
 
 def product_revenue_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return ops.product_revenue_share(_rollup(spark, data_dir), k)
+    return ops.product_revenue_share(_rollup(spark, data_dir, ["product", "category"]), k)
 
 
 PRODUCT_REVENUE_SHARE_SQL = f"""

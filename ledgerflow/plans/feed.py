@@ -24,7 +24,7 @@ _LEDGER_SCHEMA = "file_name string, run_id string"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_feed_text")
+    return read_table(spark, data_dir, "order_feed_text", balance=True)
 
 
 def order_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import quality, ranking
+from ledgerflow.operators.cleaning import null_profile
 from ledgerflow.operators import sales as ops
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE, big_sum, mean_half_up, ratio_half_up
 from ledgerflow.sources.tables import read_table
@@ -35,6 +36,17 @@ FROM order_lines
 """
 
 
+def order_lines_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every column of the raw feed, in one row (blank text is not null)."""
+    return null_profile(order_lines(spark, data_dir))
+
+
+ORDER_LINES_NULL_PROFILE_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in (
+        "order_id", "line_no", "customer_id", "product_id", "category", "product", "price", "quantity",
+        "region", "order_date", "channel", "ingested_at")) + " FROM order_lines"
+
+
 def high_value_orders(spark: SparkSession, data_dir: str, threshold: int = 50000) -> DataFrame:
     """Lines with revenue strictly above the threshold, largest first."""
     return ops.high_value_orders(order_lines(spark, data_dir), threshold)

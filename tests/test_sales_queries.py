@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 CASES = [
     (sales.enrich_order_lines, sales.ENRICH_ORDER_LINES_SQL, False),
+    (sales.order_lines_null_profile, sales.ORDER_LINES_NULL_PROFILE_SQL, False),
     (sales.high_value_orders, sales.HIGH_VALUE_ORDERS_SQL, True),
     (sales.sales_by_channel, sales.SALES_BY_CHANNEL_SQL, True),
     (sales.sales_by_category, sales.SALES_BY_CATEGORY_SQL, True),
