@@ -17,23 +17,28 @@ from ledgerflow.functions.columns import revenue
 from ledgerflow.operators import quality
 from ledgerflow.plans.analytics import CURRENT_LINES_SQL
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE
-from ledgerflow.sources.snapshots import VersionedTable
+from ledgerflow.sources.snapshots import LatestVersionTable
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.workspace import run_dir
 
 ORDER_LINE_KEYS = ["order_id", "line_no"]
 
 
-def merge_current(table: VersionedTable, batch: DataFrame, batch_id: str) -> bool:
+def current_lines_table(spark: SparkSession, root: str) -> LatestVersionTable:
+    """The current-version order line table kept under ``root``."""
+    return LatestVersionTable(spark, root, ORDER_LINE_KEYS, "ingested_at")
+
+
+def merge_current(table: LatestVersionTable, batch: DataFrame, batch_id: str) -> bool:
     """Merge a batch of raw lines into the current-version table; newer arrivals
     replace older ones and a batch id already merged is skipped."""
-    return table.merge(batch, ORDER_LINE_KEYS, "ingested_at", batch_id)
+    return table.merge(batch, batch_id)
 
 
 def upsert_current_order_lines(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the whole feed into a current-version table and return the table.
     Merging the same feed again (a rerun) leaves it unchanged."""
-    table = VersionedTable(spark, table_dir or run_dir(spark, "current_order_lines"))
+    table = current_lines_table(spark, table_dir or run_dir(spark, "current_order_lines"))
     lines = read_table(spark, data_dir, "order_lines")
     merge_current(table, lines, "full-feed")
     merge_current(table, lines, "full-feed")

@@ -17,7 +17,7 @@ from ledgerflow.operators import cleaning as ops
 from ledgerflow.operators.quality import latest_per_key
 from ledgerflow.plans.sql_parts import ratio_half_up, strict_date
 from ledgerflow.sources.csv_io import read_csv, write_csv
-from ledgerflow.sources.snapshots import VersionedTable
+from ledgerflow.sources.snapshots import LatestVersionTable
 from ledgerflow.sources.tables import EMPLOYEE_SCHEMA, read_table
 from ledgerflow.sources.workspace import run_dir
 
@@ -272,8 +272,10 @@ def employee_master(records: DataFrame) -> DataFrame:
 def upsert_employee_master(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the extract into the employee master by emp_id, later captures
     replacing earlier ones; applying the same extract again changes nothing."""
-    table = VersionedTable(spark, table_dir or run_dir(spark, "employee_master"))
-    table.merge(employee_records(spark, data_dir), ["emp_id"], "extract_ts", batch_id="full-extract")
+    table = LatestVersionTable(spark, table_dir or run_dir(spark, "employee_master"), ["emp_id"], "extract_ts")
+    records = employee_records(spark, data_dir)
+    table.merge(records, "full-extract")
+    table.merge(records, "full-extract")
     return table.read()
 
 

@@ -1,13 +1,18 @@
-"""A table kept as immutable snapshots, for merges without a table format.
-
-Each merge writes a complete new snapshot folder and then appends one small entry
-to a commit log; readers use the snapshot named by the newest log entry. A merge
-that dies before its log entry leaves the previous snapshot current, and a batch
-whose id is already in the log is skipped, so replaying a batch after a restart
-changes nothing.
-
-Each merge rewrites the whole table; on a large table, partition the target or
-use a table format with row-level MERGE.
+"""Tables kept as immutable snapshots plus a commit log, for merges without a
+table format.
+
+Every change writes new files into a fresh folder and then appends one small
+entry to the commit log; readers only use folders named in the log. A job that
+dies before its log entry leaves the previous state visible, and a batch whose id
+is already in the log is skipped, so replaying a batch after a restart changes
+nothing.
+
+:class:`VersionedTable` replaces the whole table on each commit (right for small
+results such as aggregates). :class:`LatestVersionTable` keeps the latest row per
+key and merges on read: a batch is written as a delta holding its own latest
+rows, readers combine the base with the deltas, and every ``compact_every``
+batches the deltas are folded into a new base. A merge therefore costs the size
+of the batch, plus an amortised share of a compaction.
 """
 
 from __future__ import annotations
@@ -19,54 +24,104 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.quality import latest_per_key
 
-_LOG_SCHEMA = "seq long, batch_id string"
+_LOG_SCHEMA = "seq long, batch_id string, kind string"
 
 
-class VersionedTable:
+class _Log:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log_dir = os.path.join(root, "_log")
+        self.spark, self.root = spark, root
+        self.dir = os.path.join(root, "_log")
 
-    def _log(self) -> list:
+    def entries(self) -> list:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_dir).collect()
+            return sorted(self.spark.read.schema(_LOG_SCHEMA).json(self.dir).collect(), key=lambda e: e.seq)
         except AnalysisException:
             return []
 
-    def current_seq(self) -> int | None:
-        entries = self._log()
-        return max((e.seq for e in entries), default=None)
+    def folder(self, seq: int) -> str:
+        return os.path.join(self.root, f"snapshot={seq:08d}")
 
-    def committed_batches(self) -> set[str]:
-        return {e.batch_id for e in self._log()}
+    def append(self, seq: int, batch_id: str, kind: str) -> None:
+        self.spark.createDataFrame([(seq, batch_id, kind)], _LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").json(self.dir)
 
-    def _snapshot(self, seq: int) -> str:
-        return os.path.join(self.root, f"snapshot={seq:08d}")
+
+class VersionedTable:
+    """A table replaced as a whole by each commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log = _Log(spark, root)
 
     def read(self, schema=None) -> DataFrame | None:
-        seq = self.current_seq()
-        if seq is None:
+        entries = self.log.entries()
+        if not entries:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._snapshot(seq))
+        return self.spark.read.parquet(self.log.folder(entries[-1].seq))
 
-    def commit(self, df: DataFrame, batch_id: str) -> bool:
-        """Write ``df`` as the next snapshot and record it; False if already done."""
-        entries = self._log()
+    def update(self, change, batch_id: str) -> bool:
+        """Commit ``change(current)`` as the next snapshot, where ``current`` is the
+        table now (None when empty); False if ``batch_id`` was already committed."""
+        entries = self.log.entries()
         if batch_id in {e.batch_id for e in entries}:
             return False
-        seq = max((e.seq for e in entries), default=0) + 1
-        df.write.mode("overwrite").parquet(self._snapshot(seq))
-        self.spark.createDataFrame([(seq, batch_id)], _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.log_dir)
+        current = self.spark.read.parquet(self.log.folder(entries[-1].seq)) if entries else None
+        seq = (entries[-1].seq if entries else 0) + 1
+        change(current).write.mode("overwrite").parquet(self.log.folder(seq))
+        self.log.append(seq, batch_id, "base")
         return True
 
-    def merge(self, batch: DataFrame, keys: list[str], version: str, batch_id: str) -> bool:
-        """Upsert ``batch``: per key, the row with the latest ``version`` among the
-        current snapshot and the batch wins; an older record never replaces a newer."""
-        if batch_id in self.committed_batches():
-            return False
-        current = self.read()
-        combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-        return self.commit(latest_per_key(combined, keys, version), batch_id)
+    def commit(self, df: DataFrame, batch_id: str) -> bool:
+        """Write ``df`` as the next snapshot; False if ``batch_id`` was already committed."""
+        return self.update(lambda _current: df, batch_id)
+
 
+class LatestVersionTable:
+    """The latest row per key, merged batch by batch (merge on read)."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: str,
+                 compact_every: int = 8):
+        self.spark = spark
+        self.keys, self.version = keys, version
+        self.compact_every = compact_every
+        self.log = _Log(spark, root)
+
+    def _parts(self, entries) -> tuple[list, list]:
+        bases = [e for e in entries if e.kind == "base"]
+        last_base = bases[-1].seq if bases else 0
+        deltas = [e for e in entries if e.kind == "delta" and e.seq > last_base]
+        return ([bases[-1]] if bases else []), deltas
+
+    def _combined(self, entries) -> DataFrame | None:
+        base, deltas = self._parts(entries)
+        frames = [self.spark.read.parquet(self.log.folder(e.seq)) for e in base + deltas]
+        if not frames:
+            return None
+        if len(frames) == 1:
+            return frames[0]
+        combined = frames[0]
+        for f in frames[1:]:
+            combined = combined.unionByName(f)
+        return latest_per_key(combined, self.keys, self.version)
+
+    def read(self) -> DataFrame | None:
+        return self._combined(self.log.entries())
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge ``batch``: per key, the row with the latest version wins; a record
+        older than the one held never replaces it. False if already merged."""
+        entries = self.log.entries()
+        if batch_id in {e.batch_id for e in entries}:
+            return False
+        seq = (entries[-1].seq if entries else 0) + 1
+        base, deltas = self._parts(entries)
+        if not base or len(deltas) + 1 >= self.compact_every:
+            current = self._combined(entries)
+            combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
+            latest_per_key(combined, self.keys, self.version).write.mode("overwrite").parquet(self.log.folder(seq))
+            self.log.append(seq, batch_id, "base")
+        else:
+            latest_per_key(batch, self.keys, self.version).write.mode("overwrite").parquet(self.log.folder(seq))
+            self.log.append(seq, batch_id, "delta")
+        return True

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import revenue, strict_date
 from ledgerflow.operators.sales import LATE_AFTER_MICROS, lateness_micros
-from ledgerflow.plans.current import merge_current
+from ledgerflow.plans.current import current_lines_table, merge_current
 from ledgerflow.sources.snapshots import VersionedTable
 from ledgerflow.sources.tables import ORDER_LINES_SCHEMA
 
@@ -70,11 +70,13 @@ class SummedTable:
         self.keys, self.sums, self.maxes = keys, sums, maxes or []
 
     def merge(self, part: DataFrame, batch_id: int) -> None:
-        current = self.table.read()
-        combined = part if current is None else current.unionByName(part)
         aggs = [F.sum(c).alias(c) for c in self.sums] + [F.max(c).alias(c) for c in self.maxes]
-        merged = combined.groupBy(*self.keys).agg(*aggs) if self.keys else combined.agg(*aggs)
-        self.table.commit(merged, str(batch_id))
+
+        def add(current: DataFrame | None) -> DataFrame:
+            combined = part if current is None else current.unionByName(part)
+            return combined.groupBy(*self.keys).agg(*aggs) if self.keys else combined.agg(*aggs)
+
+        self.table.update(add, str(batch_id))
 
     def read(self) -> DataFrame | None:
         return self.table.read()
@@ -209,7 +211,7 @@ class UpsertStream:
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str):
         self.spark, self.landing, self.state = spark, landing_dir, state_dir
-        self.table = VersionedTable(spark, os.path.join(state_dir, "current"))
+        self.table = current_lines_table(spark, os.path.join(state_dir, "current"))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         merge_current(self.table, batch, str(batch_id))

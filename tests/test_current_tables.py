@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import current, sales
-from ledgerflow.sources.snapshots import VersionedTable
 from tests.compare import assert_same
 
 CASES = [
@@ -30,10 +29,28 @@ def test_matches_sql(spark, request, which, query, sql):
 def test_batches_in_arrival_order_give_the_same_table(spark, odd_dir):
     lines = sales.order_lines(spark, odd_dir)
     cut = lines.agg(F.percentile_approx("ingested_at", 0.5)).first()[0]
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="current-"))
+    table = current.current_lines_table(spark, tempfile.mkdtemp(prefix="current-"))
     current.merge_current(table, lines.filter(F.col("ingested_at") <= cut), "b1")
     current.merge_current(table, lines.filter(F.col("ingested_at") > cut), "b2")
     current.merge_current(table, lines.filter(F.col("ingested_at") > cut), "b2")
     whole = current.upsert_current_order_lines(spark, odd_dir)
     assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, whole.collect()))
     assert whole.count() == whole.select("order_id", "line_no").distinct().count()
+
+
+def test_many_small_batches_with_compaction(spark, odd_dir):
+    lines = sales.order_lines(spark, odd_dir)
+    cuts = lines.agg(F.percentile_approx("ingested_at", [0.2, 0.4, 0.6, 0.8])).first()[0]
+    bounds = [None, *cuts, None]
+    table = current.LatestVersionTable(spark, tempfile.mkdtemp(prefix="mor-"), current.ORDER_LINE_KEYS,
+                                       "ingested_at", compact_every=3)
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ingested_at") > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("ingested_at") <= F.lit(hi))
+        assert current.merge_current(table, lines.filter(cond), f"b{i}")
+        assert not current.merge_current(table, lines.filter(cond), f"b{i}")
+    whole = current.upsert_current_order_lines(spark, odd_dir)
+    assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, whole.collect()))
