@@ -7,9 +7,9 @@ key to one task. The operators here avoid that:
   ``(group, value)`` pairs with their multiplicities, then joins the rank back, so
   the window only sorts distinct values and the join can be split by adaptive
   skew handling.
-* :func:`top_within` filters directly on ``rank()``, which Spark plans as a
-  ``WindowGroupLimit`` on both sides of the shuffle: each map task forwards at most
-  the top ``n`` ranks of every group.
+* :func:`top_within` applies the same ranks, filtered to the top ``n`` before the
+  join, so only the rows holding a top value pass and no task has to hold a whole
+  group, even when one value is shared by a huge number of rows.
 """
 
 from __future__ import annotations
@@ -20,26 +20,40 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import ratio_half_up
 
 
-def rank_within(df: DataFrame, partition: str, order: str, out: str = "rank") -> DataFrame:
-    """Add ``out = 1 + number of rows in the same ``partition`` value with a strictly
-    greater ``order`` value``; null ``order`` values rank after every number. Null
-    partition values form their own group. Ties share a rank and leave gaps."""
+def _value_ranks(df: DataFrame, partition: str, order: str, out: str) -> DataFrame:
+    """Distinct (partition, order) values with the rank rows holding them get:
+    1 + the number of rows of the same partition value with a greater value.
+    Built from value counts, so a group's window sorts its distinct values only."""
     counts = df.groupBy(partition, order).agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(partition)
          .orderBy(F.col(order).desc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(
+    return counts.select(
         F.col(partition).alias("_p"), F.col(order).alias("_o"),
         (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out),
     )
+
+
+def _attach(df: DataFrame, ranks: DataFrame, partition: str, order: str) -> DataFrame:
     cond = df[partition].eqNullSafe(ranks["_p"]) & df[order].eqNullSafe(ranks["_o"])
     return df.join(ranks, cond, "inner").drop("_p", "_o")
 
 
+def rank_within(df: DataFrame, partition: str, order: str, out: str = "rank") -> DataFrame:
+    """Add ``out = 1 + number of rows in the same ``partition`` value with a strictly
+    greater ``order`` value``; null ``order`` values rank after every number. Null
+    partition values form their own group. Ties share a rank and leave gaps."""
+    return _attach(df, _value_ranks(df, partition, order, out), partition, order)
+
+
 def top_within(df: DataFrame, partition: str, order: str, n: int = 1, out: str = "rank") -> DataFrame:
-    """Rows whose rank (as in :func:`rank_within`) is at most ``n``, ties included."""
-    w = Window.partitionBy(partition).orderBy(F.col(order).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w)).filter(F.col(out) <= n)
+    """Rows whose rank (as in :func:`rank_within`) is at most ``n``, ties included.
+
+    The qualifying values are found on the value counts (at most ``n`` per group)
+    and the rows holding them are kept by a join, so a group whose top value is
+    shared by a huge number of rows is still spread over many tasks."""
+    ranks = _value_ranks(df, partition, order, out).filter(F.col(out) <= n)
+    return _attach(df, ranks, partition, order)
 
 
 def sort_rows(df: DataFrame, *keys) -> DataFrame:

@@ -143,7 +143,7 @@ def test_plans_stay_in_the_jvm(spark, sf_small):
         plan = _plan(q(spark, sf_small))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     top = _plan(sales_plans.top_order_per_category(spark, sf_small))
-    assert "WindowGroupLimit" in top
+    assert "Window " in top and "HashAggregate" in top
     assert "TakeOrderedAndProject" in _plan(sales_plans.top_products(spark, sf_small))
     scan = _plan(sales_plans.sales_by_channel(spark, sf_small))
     assert "ReadSchema: struct<order_id:bigint,price:int,quantity:int,channel:string>" in scan
