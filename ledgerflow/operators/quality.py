@@ -13,6 +13,7 @@ from ledgerflow.functions.columns import (
     revenue,
     strict_date,
 )
+from ledgerflow.sources.tables import literal_rows
 
 
 def latest_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
@@ -43,7 +44,7 @@ def canonical_labels(catalog: DataFrame) -> DataFrame:
     categories and the fixed region and channel lists. Bounded by the catalog size."""
     fixed = [("region", r) for r in CANONICAL_REGIONS] + [("channel", c) for c in CANONICAL_CHANNELS]
     spark = catalog.sparkSession
-    fixed_df = spark.createDataFrame(fixed, "column_name string, label string")
+    fixed_df = literal_rows(spark, fixed, "column_name string, label string")
     cats = catalog_categories(catalog).select(F.lit("category").alias("column_name"), "label")
     return (cats.unionByName(fixed_df)
             .select("column_name", label_key("label").alias("match_key"), F.col("label").alias("canonical"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import literal_rows, read_table
 from ledgerflow.sources.workspace import run_dir
 
 _LEDGER_SCHEMA = "file_name string, run_id string"
@@ -52,7 +52,7 @@ class FeedLoader:
         try:
             return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir)
         except AnalysisException:
-            return self.spark.createDataFrame([], _LEDGER_SCHEMA)
+            return literal_rows(self.spark, [], _LEDGER_SCHEMA)
 
     def load(self, lines: DataFrame) -> int:
         """Load every file of ``lines`` not yet in the ledger; returns how many."""

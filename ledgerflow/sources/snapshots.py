@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators.quality import latest_per_key
+from ledgerflow.sources.tables import literal_rows
 
 _LOG_SCHEMA = "seq long, batch_id string, kind string"
 
@@ -42,8 +43,7 @@ class _Log:
         return os.path.join(self.root, f"snapshot={seq:08d}")
 
     def append(self, seq: int, batch_id: str, kind: str) -> None:
-        self.spark.createDataFrame([(seq, batch_id, kind)], _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(self.dir)
+        literal_rows(self.spark, [(seq, batch_id, kind)], _LOG_SCHEMA).write.mode("append").json(self.dir)
 
 
 class VersionedTable:
@@ -57,7 +57,7 @@ class VersionedTable:
     def read(self, schema=None) -> DataFrame | None:
         entries = self.log.entries()
         if not entries:
-            return None if schema is None else self.spark.createDataFrame([], schema)
+            return None if schema is None else literal_rows(self.spark, [], schema)
         return self.spark.read.parquet(self.log.folder(entries[-1].seq))
 
     def update(self, change, batch_id: str) -> bool:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw sales feed, one row per delivered line record.
@@ -114,3 +115,14 @@ def balanced(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
+    """A small table of literal rows built inside the JVM (no Python workers),
+    for label lists and bookkeeping entries."""
+    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    if not rows:
+        return spark.createDataFrame(spark.sparkContext.emptyRDD(), struct)
+    values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
+              for row in rows]
+    return spark.range(1).select(F.inline(F.array(*values)))

@@ -25,7 +25,7 @@ from ledgerflow.functions.columns import revenue, strict_date
 from ledgerflow.operators.sales import LATE_AFTER_MICROS, lateness_micros
 from ledgerflow.plans.current import current_lines_table, merge_current
 from ledgerflow.sources.snapshots import VersionedTable
-from ledgerflow.sources.tables import ORDER_LINES_SCHEMA
+from ledgerflow.sources.tables import ORDER_LINES_SCHEMA, literal_rows
 
 DEDUP_DELAY = "2 hours"
 
@@ -51,11 +51,29 @@ def distinct_arrivals(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
             .drop("_event_time"))
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Process everything that has landed, one micro-batch at a time, then stop."""
+def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+                        stateful: bool = False) -> None:
+    """Process everything that has landed, one micro-batch at a time, then stop.
+
+    For a ``stateful`` stream (one with watermarked dedup state) each micro-batch
+    is persisted, so the state operator runs once however many actions the
+    handler takes, and the empty batches that only advance the watermark and
+    expire state skip the handler. Stateless streams get no such batches."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not stateful:
+            on_batch(batch, batch_id)
+            return
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (stream.writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(on_batch)
+             .foreachBatch(handle)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -108,21 +126,19 @@ class DailyRevenueStream:
         if self.late_after is None:
             self.result.merge(_daily(batch), batch_id)
             return
-        batch = batch.persist()
         late = lateness_micros(strict_date("order_date"), F.col("ingested_at")) > self.late_after
         is_late = F.coalesce(late, F.lit(False))
         batch.filter(is_late).write.mode("overwrite").parquet(os.path.join(self.late_dir, f"batch={batch_id}"))
         self.result.merge(_daily(batch.filter(~is_late)), batch_id)
-        batch.unpersist()
 
     def run(self) -> None:
         stream = distinct_arrivals(arrivals(self.spark, self.landing))
-        run_until_caught_up(stream, os.path.join(self.state, "_checkpoint"), self._on_batch)
+        run_until_caught_up(stream, os.path.join(self.state, "_checkpoint"), self._on_batch, stateful=True)
 
     def read(self) -> DataFrame:
         out = self.result.read()
         if out is None:
-            return self.spark.createDataFrame([], "order_day date, channel string, lines long, revenue long")
+            return literal_rows(self.spark, [], "order_day date, channel string, lines long, revenue long")
         return out.select("order_day", "channel", "lines", "revenue")
 
     def late_rows(self) -> DataFrame:
@@ -159,7 +175,7 @@ class HourlyIngestStream:
     def read(self) -> DataFrame:
         out = self.result.read()
         if out is None:
-            return self.spark.createDataFrame([], "window_start timestamp_ntz, records long, revenue long")
+            return literal_rows(self.spark, [], "window_start timestamp_ntz, records long, revenue long")
         return out.select("window_start", "records", "revenue")
 
 
@@ -189,15 +205,17 @@ class KpiTotalsStream:
 
     def run(self) -> None:
         stream = arrivals(self.spark, self.landing)
-        run_until_caught_up(distinct_arrivals(stream), os.path.join(self.state, "_checkpoint_rows"), self._on_rows)
+        run_until_caught_up(distinct_arrivals(stream), os.path.join(self.state, "_checkpoint_rows"), self._on_rows,
+                            stateful=True)
         new_orders = stream.filter(F.col("order_id").isNotNull()).select("order_id").dropDuplicates(["order_id"])
-        run_until_caught_up(new_orders, os.path.join(self.state, "_checkpoint_orders"), self._on_orders)
+        run_until_caught_up(new_orders, os.path.join(self.state, "_checkpoint_orders"), self._on_orders,
+                            stateful=True)
 
     def read(self) -> DataFrame:
         totals, orders = self.totals.read(), self.orders.read()
         if totals is None:
-            return self.spark.createDataFrame(
-                [(0, 0, 0, None)], "records long, orders long, revenue long, last_ingested_at timestamp_ntz")
+            return literal_rows(self.spark, [(0, 0, 0, None)],
+                                "records long, orders long, revenue long, last_ingested_at timestamp_ntz")
         n_orders = orders.agg(F.sum("orders")).scalar()
         return totals.select(
             F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"),
@@ -222,7 +240,7 @@ class UpsertStream:
 
     def read(self) -> DataFrame:
         out = self.table.read()
-        return out if out is not None else self.spark.createDataFrame([], ORDER_LINES_SCHEMA)
+        return out if out is not None else literal_rows(self.spark, [], ORDER_LINES_SCHEMA)
 
 
 class IncrementalCopy:
