@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import literal_rows, read_table
+from ledgerflow.sources.tables import SALES_FEED_SCHEMA, literal_rows, read_table
 from ledgerflow.sources.workspace import run_dir
 
 _LEDGER_SCHEMA = "file_name string, run_id string"
@@ -38,14 +38,14 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FeedLoader:
-    """Loads uploaded files into ``target``: ``sales/``, ``rejects/`` and the
+    """Loads uploaded files into ``target``: parsed lines under ``lines/``
+    (partitioned by run and by kind, ``good`` or ``rejected``) and the
     ``_loaded_files`` ledger."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
-        self.sales_dir = os.path.join(target, "sales")
-        self.rejects_dir = os.path.join(target, "rejects")
+        self.lines_dir = os.path.join(target, "lines")
         self.ledger_dir = os.path.join(target, "_loaded_files")
 
     def ledger(self) -> DataFrame:
@@ -55,35 +55,44 @@ class FeedLoader:
             return literal_rows(self.spark, [], _LEDGER_SCHEMA)
 
     def load(self, lines: DataFrame) -> int:
-        """Load every file of ``lines`` not yet in the ledger; returns how many."""
+        """Load every file of ``lines`` not yet in the ledger; returns how many.
+
+        The parsed lines of the run are written once (good rows and rejects side by
+        side, split by a ``kind`` partition) before the run's ledger entries."""
         run_id = f"run-{uuid.uuid4().hex}"
         new = lines.join(self.ledger().select("file_name"), "file_name", "left_anti")
-        files = new.select("file_name").distinct()
         files_dir = os.path.join(self.target, "_pending", run_id)
-        files.write.mode("overwrite").parquet(files_dir)
+        new.select("file_name").distinct().write.mode("overwrite").parquet(files_dir)
         pending = self.spark.read.parquet(files_dir)
         count = pending.count()
         if count == 0:
             return 0
-        todo = lines.join(pending, "file_name", "left_semi")
-        classified = feed.classify_lines(todo)
-        feed.good_rows(classified).write.mode("overwrite").parquet(
-            os.path.join(self.sales_dir, f"run_id={run_id}"))
-        feed.rejected_lines(classified).write.mode("overwrite").parquet(
-            os.path.join(self.rejects_dir, f"run_id={run_id}"))
+        classified = feed.classify_lines(lines.join(pending, "file_name", "left_semi"))
+        (classified.filter(F.col("kind").isin("good", "rejected"))
+         .select("file_name", "line_no", "line", "reason", *feed.FEED_COLUMNS, "kind")
+         .write.mode("overwrite").partitionBy("kind")
+         .parquet(os.path.join(self.lines_dir, f"run_id={run_id}")))
         pending.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.ledger_dir)
         return count
 
-    def _committed(self, folder: str) -> DataFrame:
+    def _committed(self, kind: str, columns: list[str], empty_schema: str) -> DataFrame:
         runs = self.ledger().select("run_id").distinct()
-        rows = self.spark.read.option("basePath", folder).parquet(folder)
-        return rows.join(runs, "run_id", "left_semi").drop("run_id")
+        try:
+            rows = self.spark.read.option("basePath", self.lines_dir).parquet(self.lines_dir)
+        except AnalysisException:
+            return literal_rows(self.spark, [], empty_schema)
+        return rows.filter(F.col("kind") == kind).join(runs, "run_id", "left_semi").select(*columns)
 
     def sales(self) -> DataFrame:
-        return self._committed(self.sales_dir)
+        """Committed good rows, typed by the declared sales schema."""
+        schema = "file_name string, line_no long, " + ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in SALES_FEED_SCHEMA.fields)
+        return self._committed("good", ["file_name", "line_no", *feed.FEED_COLUMNS], schema)
 
     def rejects(self) -> DataFrame:
-        return self._committed(self.rejects_dir)
+        """Committed rejected lines with the first rule each breaks."""
+        return self._committed("rejected", ["file_name", "line_no", "line", "reason"],
+                               "file_name string, line_no long, line string, reason string")
 
 
 def ingest_order_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
