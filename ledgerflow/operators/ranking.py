@@ -4,9 +4,9 @@ A window partitioned by a low-cardinality key (a category) sends every row of th
 key to one task. The operators here avoid that:
 
 * :func:`rank_within` ranks against a pre-aggregated table of distinct
-  ``(group, value)`` pairs with their multiplicities, then joins the rank back, so
-  the window only sorts distinct values and the join can be split by adaptive
-  skew handling.
+  ``(group, value)`` pairs with their multiplicities, cut into quantile ranges
+  per group, then joins the rank back: windows only hold one range of distinct
+  values, and the join can be split by adaptive skew handling.
 * :func:`top_within` applies the same ranks, filtered to the top ``n`` before the
   join, so only the rows holding a top value pass and no task has to hold a whole
   group, even when one value is shared by a huge number of rows.
@@ -20,17 +20,38 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import ratio_half_up
 
 
-def _value_ranks(df: DataFrame, partition: str, order: str, out: str) -> DataFrame:
+def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: int = 256) -> DataFrame:
     """Distinct (partition, order) values with the rank rows holding them get:
-    1 + the number of rows of the same partition value with a greater value.
-    Built from value counts, so a group's window sorts its distinct values only."""
+    1 + the number of rows of the same partition value with a greater value
+    (null values rank after every number).
+
+    Built from value counts. Each group's distinct values are cut into about
+    ``buckets`` ranges at approximate quantiles, so no window ever holds more
+    than one range of one group: a row's rank is the rows in higher ranges of
+    its group plus the rows above it within its own range. Ranks stay exact;
+    only the range boundaries are approximate."""
     counts = df.groupBy(partition, order).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(partition)
-         .orderBy(F.col(order).desc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select(
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = (counts.filter(F.col(order).isNotNull())
+              .groupBy(F.col(partition).alias("_bp"))
+              .agg(F.percentile_approx(order, probs, 10 * buckets).alias("_bounds")))
+    keyed = counts.join(bounds, counts[partition].eqNullSafe(bounds["_bp"]), "left").drop("_bp")
+    value = F.col(order)
+    bucket = F.when(value.isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b < value)))
+    within = (Window.partitionBy(partition, "_b").orderBy(value.desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    keyed = (keyed.withColumn("_b", bucket).drop("_bounds")
+             .withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0))))
+    offsets = (keyed.groupBy(F.col(partition).alias("_op"), F.col("_b").alias("_ob"))
+               .agg(F.sum("_n").alias("_t"))
+               .withColumn("_off", F.coalesce(F.sum("_t").over(
+                   Window.partitionBy("_op").orderBy(F.desc("_ob")).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0))))
+    ranked = keyed.join(offsets, keyed[partition].eqNullSafe(offsets["_op"]) & (keyed["_b"] == offsets["_ob"]))
+    return ranked.select(
         F.col(partition).alias("_p"), F.col(order).alias("_o"),
-        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias(out),
+        (F.col("_off") + F.col("_local") + 1).cast("int").alias(out),
     )
 
 
@@ -39,20 +60,21 @@ def _attach(df: DataFrame, ranks: DataFrame, partition: str, order: str) -> Data
     return df.join(ranks, cond, "inner").drop("_p", "_o")
 
 
-def rank_within(df: DataFrame, partition: str, order: str, out: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, partition: str, order: str, out: str = "rank", buckets: int = 256) -> DataFrame:
     """Add ``out = 1 + number of rows in the same ``partition`` value with a strictly
     greater ``order`` value``; null ``order`` values rank after every number. Null
     partition values form their own group. Ties share a rank and leave gaps."""
-    return _attach(df, _value_ranks(df, partition, order, out), partition, order)
+    return _attach(df, _value_ranks(df, partition, order, out, buckets), partition, order)
 
 
-def top_within(df: DataFrame, partition: str, order: str, n: int = 1, out: str = "rank") -> DataFrame:
+def top_within(df: DataFrame, partition: str, order: str, n: int = 1, out: str = "rank",
+               buckets: int = 256) -> DataFrame:
     """Rows whose rank (as in :func:`rank_within`) is at most ``n``, ties included.
 
     The qualifying values are found on the value counts (at most ``n`` per group)
     and the rows holding them are kept by a join, so a group whose top value is
     shared by a huge number of rows is still spread over many tasks."""
-    ranks = _value_ranks(df, partition, order, out).filter(F.col(out) <= n)
+    ranks = _value_ranks(df, partition, order, out, buckets).filter(F.col(out) <= n)
     return _attach(df, ranks, partition, order)
 
 
