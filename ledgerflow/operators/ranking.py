@@ -94,20 +94,36 @@ def top_products(totals: DataFrame, k: int = 5) -> DataFrame:
                           F.asc_nulls_first("category")).limit(k)
 
 
-def pareto(per_key: DataFrame, key: str, value: str) -> DataFrame:
+def pareto(per_key: DataFrame, key: str, value: str, buckets: int = 256) -> DataFrame:
     """Order keys by ``value`` descending (ties by key), with the cumulative share of
     the total and whether the share before the row is still under 80%.
 
-    ``per_key`` is an aggregate with one row per key; the running sum is a global
-    ordered window over that aggregate.
+    The running sums are computed within ranges of ``value`` cut at approximate
+    quantiles (a range only ever holds larger values than the ranges after it),
+    plus the totals of the earlier ranges, so no window holds every key.
     """
     total = per_key.agg(F.sum(value)).scalar()
-    w = Window.orderBy(F.desc(value), F.asc(key))
-    running = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = per_key.select(
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = per_key.agg(F.percentile_approx(value, probs, 10 * buckets)).scalar()
+    v = F.col(value)
+    ranged = (per_key.withColumn("_bounds", F.coalesce(bounds, F.array()))
+              .withColumn("_b", F.size(F.filter("_bounds", lambda b: b > v))).drop("_bounds"))
+    within = Window.partitionBy("_b").orderBy(F.desc(value), F.asc(key))
+    local = ranged.select(
+        key, value, "_b",
+        F.row_number().over(within).alias("_pos"),
+        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+    )
+    earlier = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (local.groupBy(F.col("_b").alias("_ob"))
+               .agg(F.count(F.lit(1)).alias("_c"), F.sum(value).alias("_s"))
+               .select("_ob",
+                       F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_pos0"),
+                       F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_cum0")))
+    out = local.join(offsets, local["_b"] == offsets["_ob"]).select(
         key, value,
-        F.row_number().over(w).cast("int").alias("position"),
-        running.alias("_cum"),
+        (F.col("_pos0") + F.col("_pos")).cast("int").alias("position"),
+        (F.col("_cum0") + F.col("_cum")).alias("_cum"),
     )
     before = F.col("_cum") - F.col(value)
     # share before the row < 0.8, compared exactly as 5 * before < 4 * total

@@ -167,8 +167,8 @@ FROM pc GROUP BY 1 ORDER BY 1
 def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked within their category by total revenue, ties sharing a rank."""
     totals = sales_ops.product_totals(_lines(spark, data_dir))
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_revenue"))
-    return totals.select("category", "product", "total_revenue", F.rank().over(w).cast("int").alias("rank"))
+    return ranking.rank_within(totals, "category", "total_revenue").select(
+        "category", "product", "total_revenue", "rank")
 
 
 _PRODUCT_RANK = f"""
@@ -181,7 +181,10 @@ PRODUCT_RANK_IN_CATEGORY_SQL = _PRODUCT_RANK
 
 
 def top3_products_per_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return product_rank_in_category(spark, data_dir).filter(F.col("rank") <= k)
+    """The k highest-revenue products of each category, ties at the k-th kept."""
+    totals = sales_ops.product_totals(_lines(spark, data_dir))
+    return ranking.top_within(totals, "category", "total_revenue", k).select(
+        "category", "product", "total_revenue", "rank")
 
 
 TOP3_PRODUCTS_PER_CATEGORY_SQL = f"SELECT * FROM ({_PRODUCT_RANK}) WHERE rank <= 3"

@@ -32,3 +32,19 @@ def test_rank_matches_brute_force(spark, buckets):
     assert got == brute_rank(rows)
     top = Counter(tuple(r) for r in ranking.top_within(df, "g", "v", 3, buckets=buckets).collect())
     assert top == Counter({k: c for k, c in brute_rank(rows).items() if k[2] <= 3})
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 256])
+def test_pareto_matches_brute_force(spark, buckets):
+    rnd = random.Random(7 + buckets)
+    rows = [(i, rnd.choice([0, 5, 5, 10, 30, 100, 1000])) for i in range(120)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: r for r in ranking.pareto(df, "k", "v", buckets).collect()}
+    order = sorted(rows, key=lambda r: (-r[1], r[0]))
+    total, cum = sum(v for _, v in rows), 0
+    for pos, (k, v) in enumerate(order, start=1):
+        before, cum = cum, cum + v
+        r = got[k]
+        assert r.position == pos
+        assert r.in_top80 == (5 * before < 4 * total)
+        assert abs(r.cum_share - cum / total) <= 0.00005 + 1e-12
