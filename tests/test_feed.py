@@ -56,7 +56,7 @@ def int32(v):
     return body.isdigit() and body.isascii() and -2**31 <= int(v) <= 2**31 - 1
 
 
-def reference(rows):
+def plain_parse(rows):
     by_file = {}
     for f, no, line in rows:
         by_file.setdefault(f, []).append((no, line))
@@ -107,9 +107,9 @@ def load_rows(data_dir):
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_parser_matches_reference(spark, request, which):
+def test_parser_matches_plain_parser(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    good, bad, summary = reference(load_rows(data_dir))
+    good, bad, summary = plain_parse(load_rows(data_dir))
     got_good = [tuple(r) for r in feed_plans.ingest_order_feed(spark, data_dir).collect()]
     assert Counter(got_good) == Counter(good)
     got_bad = [tuple(r) for r in feed_plans.order_feed_rejects(spark, data_dir).collect()]
@@ -140,7 +140,7 @@ def test_tricky_lines(spark):
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     classified = feed.classify_lines(df)
-    good, bad, summary = reference(lines)
+    good, bad, summary = plain_parse(lines)
     assert Counter(tuple(r) for r in feed.good_rows(classified).collect()) == Counter(good)
     assert Counter(tuple(r) for r in feed.rejected_lines(classified).collect()) == Counter(bad)
     assert Counter(tuple(r) for r in feed.file_summary(classified).collect()) == Counter(summary)
