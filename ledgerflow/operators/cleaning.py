@@ -82,7 +82,7 @@ def _is_float(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))
 
 
-def _missing(df: DataFrame, c: str) -> Column:
+def missing(df: DataFrame, c: str) -> Column:
     """Null, or NaN for floating-point columns."""
     col = F.col(c)
     return (col.isNull() | F.isnan(col)) if _is_float(df, c) else col.isNull()
@@ -111,7 +111,7 @@ def fill_values(df: DataFrame, scales: dict[str, int]) -> DataFrame:
     null when the column has no values."""
     aggs = []
     for c, places in scales.items():
-        v = F.when(~_missing(df, c), F.col(c).cast("double"))
+        v = F.when(~missing(df, c), F.col(c).cast("double"))
         aggs.append(F.bround(F.avg(v), places).cast(df.schema[c].dataType).alias(c))
     return df.agg(*aggs)
 
@@ -125,7 +125,7 @@ def impute_mean(df: DataFrame, scales: dict[str, int]) -> DataFrame:
     packed = fills.select(F.struct(*fills.columns).alias("f")).scalar()
     out = df
     for c in scales:
-        out = out.withColumn(c, F.when(_missing(df, c), packed[c]).otherwise(F.col(c)))
+        out = out.withColumn(c, F.when(missing(df, c), packed[c]).otherwise(F.col(c)))
     return out
 
 
@@ -134,6 +134,19 @@ def fill_constants(df: DataFrame, values: dict[str, str]) -> DataFrame:
     return df.fillna(values) if values else df
 
 
+def all_missing(df: DataFrame) -> Column:
+    """True when every column of the row is null (or NaN)."""
+    cond = F.lit(True)
+    for c in df.columns:
+        cond = cond & missing(df, c)
+    return cond
+
+
+def failed_rule(spec: CleaningSpec) -> Column:
+    """Name of the first validity rule of ``spec`` the row breaks, or null."""
+    return first_failure([(r.name, r.failed()) for r in spec.rules])
+
+
 def clean_text(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Stage 4: trim spaces from text columns, normalise label columns."""
     out = df
@@ -161,7 +174,7 @@ def prepared_rows(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     staged = drop_empty_rows(drop_duplicates(df))
     filled = fill_constants(impute_mean(staged, spec.mean_fills), spec.constant_fills)
     cleaned = clean_text(filled, spec)
-    return cleaned.withColumn("_reason", first_failure([(r.name, r.failed()) for r in spec.rules]))
+    return cleaned.withColumn("_reason", failed_rule(spec))
 
 
 def clean_table(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -187,13 +200,10 @@ def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFra
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    empty = F.lit(True)
-    for c in cols:
-        empty = empty & _missing(df, c)
-    flagged = distinct.withColumn("_empty", empty)
+    flagged = distinct.withColumn("_empty", all_missing(df))
     non_empty = flagged.filter(~F.col("_empty")).drop("_m", "_empty")
     filled = clean_text(fill_constants(impute_mean(non_empty, spec.mean_fills), spec.constant_fills), spec)
-    invalid = filled.select(first_failure([(r.name, r.failed()) for r in spec.rules]).isNotNull().alias("_bad"))
+    invalid = filled.select(failed_rule(spec).isNotNull().alias("_bad"))
     zero = F.lit(0).cast("long")
     stage12 = flagged.agg(
         F.coalesce(F.sum("_m"), zero).alias("original_rows"),

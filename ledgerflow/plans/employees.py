@@ -178,13 +178,11 @@ def clean_employee_records(spark: SparkSession, data_dir: str, out_dir: str | No
     raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m")).write.mode("overwrite").parquet(
         os.path.join(out, "distinct_rows"))
     distinct = spark.read.parquet(os.path.join(out, "distinct_rows"))
-    empty = F.lit(True)
-    for c in cols:
-        empty = empty & ops._missing(raw, c)
+    empty = ops.all_missing(raw)
     non_empty = distinct.filter(~empty).drop("_m")
     filled = ops.fill_constants(ops.impute_mean(non_empty, spec.mean_fills), spec.constant_fills)
     prepared = ops.clean_text(filled, spec).withColumn(
-        "_reason", ops.first_failure([(r.name, r.failed()) for r in spec.rules]))
+        "_reason", ops.failed_rule(spec))
     prepared.write.mode("overwrite").parquet(os.path.join(out, "prepared"))
     prepared = spark.read.parquet(os.path.join(out, "prepared"))
 
