@@ -147,3 +147,12 @@ def test_plans_stay_in_the_jvm(spark, sf_small):
     assert "TakeOrderedAndProject" in _plan(sales_plans.top_products(spark, sf_small))
     scan = _plan(sales_plans.sales_by_channel(spark, sf_small))
     assert "ReadSchema: struct<order_id:bigint,price:int,quantity:int,channel:string>" in scan
+
+
+def test_filters_reach_the_scan(spark, sf_small):
+    from ledgerflow.plans import building_blocks as bb
+
+    plan = _plan(bb.require_working_age(spark, sf_small))
+    assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,18), LessThanOrEqual(age,80)]" in plan
+    plan = _plan(bb.require_emp_id(spark, sf_small))
+    assert "PushedFilters: [IsNotNull(emp_id)]" in plan
