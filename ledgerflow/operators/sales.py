@@ -138,7 +138,7 @@ def category_region_sales(sales: DataFrame) -> DataFrame:
         "orders": F.count("order_id"),
         "total_revenue": F.sum(rev),
         "avg_revenue": mean_half_up(rev),
-    }, [F.asc("category"), F.desc("total_revenue")])
+    }, [F.asc("category"), F.desc("total_revenue"), F.asc("region")])
 
 
 def sales_summary(sales: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ SELECT category, region, count(order_id) AS orders,
        END AS avg_revenue
 FROM sales
 GROUP BY category, region
-ORDER BY category ASC NULLS FIRST, total_revenue DESC NULLS LAST
+ORDER BY category ASC NULLS FIRST, total_revenue DESC NULLS LAST, region ASC NULLS FIRST
 """
 
 

@@ -44,7 +44,7 @@ def report_tables(rollup: DataFrame) -> dict[str, DataFrame]:
     products = dashboard.product_totals_from(rollup)
     cat_region = rollup.groupBy("category", "region").agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("total_revenue"),
-        _avg().alias("avg_revenue")).orderBy("category", F.desc("total_revenue"))
+        _avg().alias("avg_revenue")).orderBy("category", F.desc("total_revenue"), "region")
     return {
         "sales_by_channel": by_channel,
         "sales_by_category": by_category,

@@ -150,7 +150,7 @@ CATEGORY_REGION_SALES_SQL = f"""
 SELECT category, region, count(order_id) AS orders, {big_sum(REVENUE)} AS total_revenue,
        {mean_half_up(REVENUE)} AS avg_revenue
 FROM order_lines GROUP BY category, region
-ORDER BY category NULLS FIRST, total_revenue DESC NULLS LAST
+ORDER BY category NULLS FIRST, total_revenue DESC NULLS LAST, region NULLS FIRST
 """
 
 
