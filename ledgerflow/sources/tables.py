@@ -111,10 +111,12 @@ def balanced(df: DataFrame) -> DataFrame:
     there are slots (a small file stored as one row group), so heavy per-row work
     runs in parallel. A large input already splits into more partitions than
     slots and is returned unchanged, with no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(slots)
+    return df if parts >= slots else df.repartition(slots)
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:
@@ -122,7 +124,7 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructT
     for label lists and bookkeeping entries."""
     struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     if not rows:
-        return spark.createDataFrame(spark.sparkContext.emptyRDD(), struct)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
     values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
               for row in rows]
     return spark.range(1).select(F.inline(F.array(*values)))

@@ -19,19 +19,26 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster it must be set (to shared storage). In local mode, when it is
     unset, a fresh folder is created and registered for the session.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     folder = tempfile.mkdtemp(prefix="ledgerflow-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
