@@ -237,12 +237,16 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
     """Customers grouped by recency, frequency and spend with k-means over their
-    current order lines; segment 1 has the highest mean spend.
+    current order lines; segment 1 has the highest mean spend. Recency counts days
+    back from the latest valid order date in the feed.
 
     The per-customer features are written once; scaling, every k-means iteration
     and the final assignment read that table instead of recomputing the current
     lines from the raw feed."""
     out = out_dir or run_dir(spark, "customer_segments")
-    customers.rfm_features(_current(spark, data_dir)).write.mode("overwrite").parquet(os.path.join(out, "features"))
+    lines = _lines(spark, data_dir)
+    as_of = lines.agg(F.max(strict_date("order_date"))).scalar()
+    features = customers.rfm_features(customers.current_lines(lines), as_of)
+    features.write.mode("overwrite").parquet(os.path.join(out, "features"))
     features = spark.read.parquet(os.path.join(out, "features"))
     return segments.kmeans_segments(features, k)
