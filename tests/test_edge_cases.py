@@ -116,7 +116,9 @@ def test_rounding_and_money(spark):
 
 
 def test_csv_round_trip_cells(spark):
-    rows = [(1, " a ", None, "", 1.5, 'x "q"\ny', "2020-01-01")]
+    rows = [(1, " a ", None, "", 1.5, 'x "q"\ny', "2020-01-01"),
+            (2, "\\N", None, "\\", None, "\\\\N", "\\x"),
+            (3, "a\\b", 40, "\\\\", 2.5, "N\\", None)]
     df = emp(spark, rows)
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
     write_csv(df, path)
