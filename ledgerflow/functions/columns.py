@@ -33,6 +33,21 @@ def col_of(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def named(name: str) -> Column:
+    """The column called exactly ``name``, even when it holds dots, spaces or
+    backticks (``F.col`` would read a dot as a struct field access)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def fresh_name(existing: list[str], base: str) -> str:
+    """``base``, or ``base`` with a numeric suffix, not clashing with ``existing``."""
+    name, n = base, 0
+    while name in existing:
+        n += 1
+        name = f"{base}_{n}"
+    return name
+
+
 def revenue(price: ColumnOrName = "price", quantity: ColumnOrName = "quantity") -> Column:
     """``price * quantity`` widened to 64 bits first, so bulk lines never overflow."""
     return col_of(price).cast("long") * col_of(quantity).cast("long")

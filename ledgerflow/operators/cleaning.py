@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions.columns import normalize_label, strict_date
+from ledgerflow.functions.columns import fresh_name, named, normalize_label, strict_date
 from ledgerflow.operators.quality import first_failure
 
 
@@ -39,7 +39,7 @@ class Rule:
     hi: float | None = None
 
     def failed(self) -> Column:
-        c = F.col(self.column)
+        c = named(self.column)
         if self.kind == "min":
             return ~(c >= self.lo)
         if self.kind == "between":
@@ -84,7 +84,7 @@ def _is_float(df: DataFrame, c: str) -> bool:
 
 def missing(df: DataFrame, c: str) -> Column:
     """Null, or NaN for floating-point columns."""
-    col = F.col(c)
+    col = named(c)
     return (col.isNull() | F.isnan(col)) if _is_float(df, c) else col.isNull()
 
 
@@ -92,7 +92,7 @@ def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row with, under each column's name, its number of null rows (NaN and
     blank strings are values, not nulls). One aggregate pass over the table."""
     cols = cols or df.columns
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return df.agg(*[F.count_if(named(c).isNull()).alias(c) for c in cols])
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Stage 2: remove rows where every column is null or NaN."""
-    return df.dropna(how="all")
+    return df.filter(~all_missing(df))
 
 
 def fill_values(df: DataFrame, scales: dict[str, int]) -> DataFrame:
@@ -111,7 +111,7 @@ def fill_values(df: DataFrame, scales: dict[str, int]) -> DataFrame:
     null when the column has no values."""
     aggs = []
     for c, places in scales.items():
-        v = F.when(~missing(df, c), F.col(c).cast("double"))
+        v = F.when(~missing(df, c), named(c).cast("double"))
         aggs.append(F.bround(F.avg(v), places).cast(df.schema[c].dataType).alias(c))
     return df.agg(*aggs)
 
@@ -122,16 +122,19 @@ def impute_mean(df: DataFrame, scales: dict[str, int]) -> DataFrame:
     if not scales:
         return df
     fills = fill_values(df, scales)
-    packed = fills.select(F.struct(*fills.columns).alias("f")).scalar()
+    packed = fills.select(F.struct(*[named(c) for c in fills.columns]).alias("f")).scalar()
     out = df
     for c in scales:
-        out = out.withColumn(c, F.when(missing(df, c), packed[c]).otherwise(F.col(c)))
+        out = out.withColumn(c, F.when(missing(df, c), packed.getField(c)).otherwise(named(c)))
     return out
 
 
 def fill_constants(df: DataFrame, values: dict[str, str]) -> DataFrame:
     """Stage 3b: fill null cells with constants."""
-    return df.fillna(values) if values else df
+    out = df
+    for c, v in values.items():
+        out = out.withColumn(c, F.coalesce(named(c), F.lit(v)))
+    return out
 
 
 def all_missing(df: DataFrame) -> Column:
@@ -151,9 +154,9 @@ def clean_text(df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """Stage 4: trim spaces from text columns, normalise label columns."""
     out = df
     for c in spec.trimmed:
-        out = out.withColumn(c, F.trim(F.col(c)))
+        out = out.withColumn(c, F.trim(named(c)))
     for c in spec.labels:
-        out = out.withColumn(c, normalize_label(c))
+        out = out.withColumn(c, normalize_label(named(c)))
     return out
 
 
@@ -163,31 +166,33 @@ def cast_columns(df: DataFrame, types: dict[str, str], dates: dict[str, str] | N
     ``strict=False`` turns failing casts into nulls instead of errors."""
     out = df
     for c, t in types.items():
-        out = out.withColumn(c, F.col(c).cast(t) if strict else F.col(c).try_cast(t))
+        out = out.withColumn(c, named(c).cast(t) if strict else named(c).try_cast(t))
     for c, fmt in (dates or {}).items():
-        out = out.withColumn(c, strict_date(c, fmt))
+        out = out.withColumn(c, strict_date(named(c), fmt))
     return out
 
 
-def prepared_rows(df: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """Stages 1 to 4, with ``_reason`` holding the first rule each row breaks."""
+def prepared_rows(df: DataFrame, spec: CleaningSpec, flag: str = "_reason") -> DataFrame:
+    """Stages 1 to 4, with column ``flag`` holding the first rule each row breaks."""
     staged = drop_empty_rows(drop_duplicates(df))
     filled = fill_constants(impute_mean(staged, spec.mean_fills), spec.constant_fills)
     cleaned = clean_text(filled, spec)
-    return cleaned.withColumn("_reason", failed_rule(spec))
+    return cleaned.withColumn(flag, failed_rule(spec))
 
 
 def clean_table(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFrame:
     """All six stages: the typed rows that pass validation."""
-    kept = prepared_rows(df, spec).filter(F.col("_reason").isNull()).drop("_reason")
+    flag = fresh_name(df.columns, "_reason")
+    kept = prepared_rows(df, spec, flag).filter(named(flag).isNull()).drop(flag)
     return cast_columns(kept, spec.casts, spec.dates)
 
 
 def rejected_rows(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFrame:
     """Rows removed by the validity rules, as they stand after stages 1 to 4, with
     ``reason``: the first rule each breaks."""
-    return (prepared_rows(df, spec).filter(F.col("_reason").isNotNull())
-            .withColumnRenamed("_reason", "reason"))
+    flag = fresh_name(df.columns, "_reason")
+    return (prepared_rows(df, spec, flag).filter(named(flag).isNotNull())
+            .withColumnRenamed(flag, "reason"))
 
 
 def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFrame:
@@ -199,20 +204,21 @@ def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFra
     gives zeros.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    flagged = distinct.withColumn("_empty", all_missing(df))
-    non_empty = flagged.filter(~F.col("_empty")).drop("_m", "_empty")
+    m, empty, bad = (fresh_name(cols, b) for b in ("_m", "_empty", "_bad"))
+    distinct = df.groupBy(*[named(c) for c in cols]).agg(F.count(F.lit(1)).alias(m))
+    flagged = distinct.withColumn(empty, all_missing(df))
+    non_empty = flagged.filter(~named(empty)).drop(m, empty)
     filled = clean_text(fill_constants(impute_mean(non_empty, spec.mean_fills), spec.constant_fills), spec)
-    invalid = filled.select(failed_rule(spec).isNotNull().alias("_bad"))
+    invalid = filled.select(failed_rule(spec).isNotNull().alias(bad))
     zero = F.lit(0).cast("long")
     stage12 = flagged.agg(
-        F.coalesce(F.sum("_m"), zero).alias("original_rows"),
-        F.coalesce(F.sum(F.col("_m") - 1), zero).alias("duplicates_removed"),
-        F.count_if("_empty").alias("empty_removed"),
+        F.coalesce(F.sum(named(m)), zero).alias("original_rows"),
+        F.coalesce(F.sum(named(m) - 1), zero).alias("duplicates_removed"),
+        F.count_if(named(empty)).alias("empty_removed"),
     )
     stage5 = invalid.agg(
-        F.count_if("_bad").alias("invalid_removed"),
-        F.count_if(~F.col("_bad")).alias("final_rows"),
+        F.count_if(named(bad)).alias("invalid_removed"),
+        F.count_if(~named(bad)).alias("final_rows"),
     )
     s5 = stage5.select(F.struct("invalid_removed", "final_rows")).scalar()
     return stage12.select(

@@ -158,3 +158,19 @@ def test_filters_reach_the_scan(spark, sf_small):
     assert "PushedFilters: [IsNotNull(age), GreaterThanOrEqual(age,18), LessThanOrEqual(age,80)]" in plan
     plan = _plan(bb.require_emp_id(spark, sf_small))
     assert "PushedFilters: [IsNotNull(emp_id)]" in plan
+
+
+def test_cleaning_handles_awkward_column_names(spark):
+    df = spark.createDataFrame(
+        [(1, 2.0, " x ", "HR", "keep"), (None, None, None, None, None), (3, None, "y", None, None),
+         (None, 5.0, "z", "Ops", None)],
+        "`emp.id` long, `pay rate` double, `full name` string, `dept.name` string, `_reason` string")
+    spec = cleaning.CleaningSpec(mean_fills={"pay rate": 2}, constant_fills={"dept.name": "Unknown"},
+                                 trimmed=("full name",), labels=("dept.name",),
+                                 rules=(cleaning.Rule("id", "emp.id", "not_null"),), casts={"emp.id": "int"})
+    clean = cleaning.clean_table(df, spec).collect()
+    assert sorted((r["emp.id"], r["pay rate"], r["full name"], r["dept.name"], r["_reason"]) for r in clean) == [
+        (1, 2.0, "x", "Hr", "keep"), (3, 3.5, "y", "Unknown", None)]
+    assert tuple(cleaning.cleaning_audit(df, spec).first()) == (4, 0, 1, 1, 2)
+    assert [r.reason for r in cleaning.rejected_rows(df, spec).collect()] == ["id"]
+    assert tuple(cleaning.null_profile(df).first()) == (2, 2, 1, 2, 3)
