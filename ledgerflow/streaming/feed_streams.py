@@ -216,7 +216,7 @@ class KpiTotalsStream:
         if totals is None:
             return literal_rows(self.spark, [(0, 0, 0, None)],
                                 "records long, orders long, revenue long, last_ingested_at timestamp_ntz")
-        n_orders = orders.agg(F.sum("orders")).scalar()
+        n_orders = orders.agg(F.sum("orders")).scalar() if orders is not None else F.lit(0).cast("long")
         return totals.select(
             F.coalesce(F.col("records"), F.lit(0).cast("long")).alias("records"),
             F.coalesce(n_orders, F.lit(0).cast("long")).alias("orders"),

@@ -114,3 +114,14 @@ def test_upsert_and_copy(spark):
     assert Counter(tuple(r) for r in job.read().collect()) == Counter(latest.values())
     copy = run_in_two_parts(spark, fs.IncrementalCopy)
     assert Counter(tuple(r) for r in copy.read().collect()) == Counter(ALL)
+
+
+def test_kpi_totals_without_order_ids(spark):
+    # Made-up arrivals whose order ids are all missing.
+    rows = [(None, 1, None, 1, "Toys", "Ball", 2, 3, "North", "2024-03-01", "Online", ts(1, 9))] * 2
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(landing)
+    job = fs.KpiTotalsStream(spark, landing, tempfile.mkdtemp(prefix="state-"))
+    job.run()
+    row = job.read().first()
+    assert (row.records, row.orders, row.revenue) == (1, 0, 6)
