@@ -120,7 +120,7 @@ def test_kpi_totals_without_order_ids(spark):
     # Made-up arrivals whose order ids are all missing.
     rows = [(None, 1, None, 1, "Toys", "Ball", 2, 3, "North", "2024-03-01", "Online", ts(1, 9))] * 2
     landing = tempfile.mkdtemp(prefix="landing-")
-    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.parquet(landing)
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).write.mode("append").parquet(landing)
     job = fs.KpiTotalsStream(spark, landing, tempfile.mkdtemp(prefix="state-"))
     job.run()
     row = job.read().first()
