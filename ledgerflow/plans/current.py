@@ -67,6 +67,12 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _part(spark, out, enriched, "clean").select(*quality.CLEAN_ORDER)
 
 
+def written_part(spark: SparkSession, folder: str, status: str) -> DataFrame:
+    """One ``status`` partition (``clean``/``quarantine`` or ``valid``/``quarantine``)
+    of a table written by :func:`clean_order_lines` or :func:`quarantine_order_lines`."""
+    return spark.read.parquet(folder).filter(F.col("status") == status).drop("status")
+
+
 def _part(spark: SparkSession, folder: str, written: DataFrame, status: str) -> DataFrame:
     """One ``status`` partition of a table written by this module (empty if the
     partition has no rows); the filter prunes the other partitions' files."""

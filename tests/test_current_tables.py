@@ -54,3 +54,18 @@ def test_many_small_batches_with_compaction(spark, odd_dir):
         assert not current.merge_current(table, lines.filter(cond), f"b{i}")
     whole = current.upsert_current_order_lines(spark, odd_dir)
     assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, whole.collect()))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_written_splits_cover_their_input(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    out = tempfile.mkdtemp(prefix="clean-")
+    clean = current.clean_order_lines(spark, data_dir, out).count()
+    dropped = current.written_part(spark, out, "quarantine")
+    assert dropped.filter("reason IS NULL").count() == 0
+    n_current = current.upsert_current_order_lines(spark, data_dir).count()
+    assert clean + dropped.count() == n_current
+    out = tempfile.mkdtemp(prefix="valid-")
+    bad = current.quarantine_order_lines(spark, data_dir, out).count()
+    good = current.written_part(spark, out, "valid").count()
+    assert bad + good == sales.order_lines(spark, data_dir).count()

@@ -160,3 +160,5 @@ def test_loader_resumes_without_repeats(spark, sf_small):
     resumed = Counter(tuple(r) for r in loader.sales().collect())
     once = Counter(tuple(r) for r in feed_plans.ingest_order_feed(spark, sf_small).collect())
     assert resumed == once
+    rejects = Counter(tuple(r) for r in loader.rejects().collect())
+    assert rejects == Counter(tuple(r) for r in feed_plans.order_feed_rejects(spark, sf_small).collect())
