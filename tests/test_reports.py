@@ -50,3 +50,22 @@ def test_dashboard_tables_equal_queries(spark, request, which):
         written = spark.read.parquet(os.path.join(out, name))
         assert written.columns == df.columns, name
         assert rows(written) == rows(df), name
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_employee_cleaning_job_outputs(spark, request, which):
+    from ledgerflow.plans import employees
+
+    data_dir = request.getfixturevalue(which)
+    out = tempfile.mkdtemp(prefix="emp-")
+    clean = employees.clean_employee_records(spark, data_dir, out)
+    assert rows(clean) == rows(employees.clean_employees(spark, data_dir))
+    expected = {
+        "null_profile": employees.employee_null_profile(spark, data_dir),
+        "audit": employees.employee_cleaning_audit(spark, data_dir),
+        "rejected": employees.rejected_employee_rows(spark, data_dir),
+    }
+    for name, df in expected.items():
+        written = spark.read.parquet(os.path.join(out, name))
+        assert written.columns == df.columns, name
+        assert rows(written) == rows(df), name
