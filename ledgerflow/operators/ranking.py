@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import ratio_half_up
+from ledgerflow.functions.columns import named, ratio_half_up
 
 
 def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: int = 256) -> DataFrame:
@@ -30,33 +30,33 @@ def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: i
     than one range of one group: a row's rank is the rows in higher ranges of
     its group plus the rows above it within its own range. Ranks stay exact;
     only the range boundaries are approximate."""
-    counts = df.groupBy(partition, order).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(named(partition), named(order)).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = (counts.filter(F.col(order).isNotNull())
-              .groupBy(F.col(partition).alias("_bp"))
-              .agg(F.percentile_approx(order, probs, 10 * buckets).alias("_bounds")))
-    keyed = counts.join(bounds, counts[partition].eqNullSafe(bounds["_bp"]), "left").drop("_bp")
-    value = F.col(order)
+    bounds = (counts.filter(named(order).isNotNull())
+              .groupBy(named(partition).alias("_bp"))
+              .agg(F.percentile_approx(named(order), probs, 10 * buckets).alias("_bounds")))
+    keyed = counts.join(bounds, named(partition).eqNullSafe(bounds["_bp"]), "left").drop("_bp")
+    value = named(order)
     bucket = F.when(value.isNull(), F.lit(-1)).otherwise(
         F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b < value)))
-    within = (Window.partitionBy(partition, "_b").orderBy(value.desc_nulls_last())
+    within = (Window.partitionBy(named(partition), "_b").orderBy(value.desc_nulls_last())
               .rowsBetween(Window.unboundedPreceding, -1))
     keyed = (keyed.withColumn("_b", bucket).drop("_bounds")
              .withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0))))
-    offsets = (keyed.groupBy(F.col(partition).alias("_op"), F.col("_b").alias("_ob"))
+    offsets = (keyed.groupBy(named(partition).alias("_op"), F.col("_b").alias("_ob"))
                .agg(F.sum("_n").alias("_t"))
                .withColumn("_off", F.coalesce(F.sum("_t").over(
                    Window.partitionBy("_op").orderBy(F.desc("_ob")).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0))))
-    ranked = keyed.join(offsets, keyed[partition].eqNullSafe(offsets["_op"]) & (keyed["_b"] == offsets["_ob"]))
+    ranked = keyed.join(offsets, named(partition).eqNullSafe(offsets["_op"]) & (keyed["_b"] == offsets["_ob"]))
     return ranked.select(
-        F.col(partition).alias("_p"), F.col(order).alias("_o"),
+        named(partition).alias("_p"), named(order).alias("_o"),
         (F.col("_off") + F.col("_local") + 1).cast("int").alias(out),
     )
 
 
 def _attach(df: DataFrame, ranks: DataFrame, partition: str, order: str) -> DataFrame:
-    cond = df[partition].eqNullSafe(ranks["_p"]) & df[order].eqNullSafe(ranks["_o"])
+    cond = named(partition).eqNullSafe(ranks["_p"]) & named(order).eqNullSafe(ranks["_o"])
     return df.join(ranks, cond, "inner").drop("_p", "_o")
 
 

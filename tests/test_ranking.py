@@ -48,3 +48,9 @@ def test_pareto_matches_brute_force(spark, buckets):
         assert r.position == pos
         assert r.in_top80 == (5 * before < 4 * total)
         assert abs(r.cum_share - cum / total) <= 0.00005 + 1e-12
+
+
+def test_rank_with_dotted_names(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 3), ("a", 1), (None, 2)], "`cat.name` string, `line revenue` long")
+    got = Counter(tuple(r) for r in ranking.rank_within(df, "cat.name", "line revenue").collect())
+    assert got == Counter([(None, 2, 1), ("a", 1, 3), ("a", 3, 1), ("a", 3, 1)])
