@@ -14,10 +14,6 @@ ColumnOrName = Column | str
 # Shape of a date string that may be parsed: four, two and two ASCII digits.
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Whitespace removed from both ends of a label before matching it to a
-# canonical value: space, tab, carriage return, line feed, no-break space.
-LABEL_EDGE_WHITESPACE = r"^[ \t\r\n\u00A0]+|[ \t\r\n\u00A0]+$"
-
 # Canonical sales regions and channels.
 CANONICAL_REGIONS = ("North", "South", "East", "West")
 CANONICAL_CHANNELS = ("Online", "Store")
@@ -83,9 +79,13 @@ def mean_half_up(c: ColumnOrName, places: int = 2) -> Column:
     return ratio_half_up(F.sum(c), F.count(c), places)
 
 
+# Characters stripped from both ends of a label: space, tab, CR, LF, no-break space.
+LABEL_EDGE_CHARS = " \t\r\n\u00a0"
+
+
 def trim_label(c: ColumnOrName) -> Column:
     """Strip spaces, tabs, CR, LF and no-break spaces from both ends."""
-    return F.regexp_replace(col_of(c), LABEL_EDGE_WHITESPACE, "")
+    return F.btrim(col_of(c), F.lit(LABEL_EDGE_CHARS))
 
 
 def label_key(c: ColumnOrName) -> Column:
