@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import named, ratio_half_up
+from ledgerflow.sources.workspace import materialize
 
 
 def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: int = 256) -> DataFrame:
@@ -30,7 +31,7 @@ def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: i
     than one range of one group: a row's rank is the rows in higher ranges of
     its group plus the rows above it within its own range. Ranks stay exact;
     only the range boundaries are approximate."""
-    counts = df.groupBy(named(partition), named(order)).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(df.groupBy(named(partition), named(order)).agg(F.count(F.lit(1)).alias("_n")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = (counts.filter(named(order).isNotNull())
               .groupBy(named(partition).alias("_bp"))
@@ -102,6 +103,7 @@ def pareto(per_key: DataFrame, key: str, value: str, buckets: int = 256) -> Data
     quantiles (a range only ever holds larger values than the ranges after it),
     plus the totals of the earlier ranges, so no window holds every key.
     """
+    per_key = materialize(per_key)
     total = per_key.agg(F.sum(value)).scalar()
     probs = [i / buckets for i in range(1, buckets)]
     bounds = per_key.agg(F.percentile_approx(value, probs, 10 * buckets)).scalar()

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    For a small derived table that several branches of one plan read: each
+    branch then reads the written copy instead of recomputing it from the raw
+    input, and the lineage is cut, so a lost executor does not send the job back
+    to the raw scan."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
