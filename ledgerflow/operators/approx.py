@@ -32,6 +32,6 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     partial count per task."""
     present = df.filter(F.col(key).isNotNull())
     total = present.agg(F.count(F.lit(1))).scalar()
-    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines"))
-    return (counts.filter(F.col("est_lines") > total * F.lit(min_share))
-            .select(key, "est_lines", (F.col("est_lines") / total).alias("est_share")))
+    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines")).withColumn("_total", total)
+    return (counts.filter(F.col("est_lines") > F.col("_total") * F.lit(min_share))
+            .select(key, "est_lines", (F.col("est_lines") / F.col("_total")).alias("est_share")))

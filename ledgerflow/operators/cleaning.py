@@ -117,16 +117,18 @@ def fill_values(df: DataFrame, scales: dict[str, int]) -> DataFrame:
 
 
 def impute_mean(df: DataFrame, scales: dict[str, int]) -> DataFrame:
-    """Stage 3a: fill null (and NaN) cells with the rounded column mean. The means
-    come from one aggregate over ``df``, evaluated once as a scalar subquery."""
+    """Stage 3a: fill null (and NaN) cells with the rounded column mean.
+
+    The means come from one aggregate over ``df``, run once; the resulting values
+    (one per column) go into the plan as typed literals, so later filters that
+    Spark pushes below this step cannot copy the aggregate into themselves."""
     if not scales:
         return df
-    fills = fill_values(df, scales)
-    packed = fills.select(F.struct(*[named(c) for c in fills.columns]).alias("f")).scalar()
-    out = df
-    for c in scales:
-        out = out.withColumn(c, F.when(missing(df, c), packed.getField(c)).otherwise(named(c)))
-    return out
+    fills = fill_values(df, scales).first()
+    return df.select(*[
+        F.when(missing(df, c), F.lit(fills[c]).cast(df.schema[c].dataType)).otherwise(named(c)).alias(c)
+        if c in scales else named(c)
+        for c in df.columns])
 
 
 def fill_constants(df: DataFrame, values: dict[str, str]) -> DataFrame:
@@ -221,9 +223,9 @@ def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFra
         F.count_if(~named(bad)).alias("final_rows"),
     )
     s5 = stage5.select(F.struct("invalid_removed", "final_rows")).scalar()
-    return stage12.select(
+    return stage12.withColumn("_s5", s5).select(
         "original_rows", "duplicates_removed", "empty_removed",
-        s5["invalid_removed"].alias("invalid_removed"), s5["final_rows"].alias("final_rows"),
+        F.col("_s5.invalid_removed").alias("invalid_removed"), F.col("_s5.final_rows").alias("final_rows"),
     )
 
 

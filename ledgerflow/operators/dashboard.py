@@ -100,8 +100,8 @@ def product_totals_from(rollup: DataFrame) -> DataFrame:
 def product_revenue_share(rollup: DataFrame, k: int = 6) -> DataFrame:
     """The top ``k`` products with their share of all revenue (not of the rows shown)."""
     total = rollup.agg(F.sum("revenue")).scalar()
-    top = top_products(product_totals_from(rollup), k)
-    return top.withColumn("share_pct", _share(F.col("total_revenue"), total))
+    top = top_products(product_totals_from(rollup), k).withColumn("_total", total)
+    return top.withColumn("share_pct", _share(F.col("total_revenue"), F.col("_total"))).drop("_total")
 
 
 def money_labels(per_category: DataFrame) -> DataFrame:

@@ -126,7 +126,8 @@ def pareto(per_key: DataFrame, key: str, value: str, buckets: int = 256) -> Data
         key, value,
         (F.col("_pos0") + F.col("_pos")).cast("int").alias("position"),
         (F.col("_cum0") + F.col("_cum")).alias("_cum"),
-    )
+    ).withColumn("_total", total)
+    total = F.col("_total")
     before = F.col("_cum") - F.col(value)
     # share before the row < 0.8, compared exactly as 5 * before < 4 * total
     five_before = before.cast("decimal(38,0)") * F.lit(5)

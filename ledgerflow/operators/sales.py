@@ -156,7 +156,8 @@ def region_revenue_share(sales: DataFrame) -> DataFrame:
     """Each region's revenue and its percentage of all revenue (2 places)."""
     per = summarize(sales, ["region"], {"revenue": F.coalesce(F.sum(revenue()), F.lit(0).cast("long"))})
     total = sales.agg(F.sum(revenue())).scalar()
-    return per.select("region", "revenue", ratio_half_up(F.col("revenue") * 100, total, 2).alias("share_pct"))
+    return (per.withColumn("_total", total)
+            .select("region", "revenue", ratio_half_up(F.col("revenue") * 100, F.col("_total"), 2).alias("share_pct")))
 
 
 def distinct_orders_by_channel(sales: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import month_label, ratio_half_up, revenue, strict_date
+from ledgerflow.sources.workspace import materialize
 
 
 def dated(sales: DataFrame, date_col: str = "order_date", out: str = "_d") -> DataFrame:
@@ -104,30 +105,33 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
     its monthly revenue over every month from the table's first to its last dated
     month (months without rows count as 0), projected ``horizon`` months ahead.
 
-    The fit uses closed-form sums: only months with revenue contribute to sum(y)
-    and sum(t*y), while sum(t) and sum(t^2) over the full span follow from its
-    length, so no zero-filled category x month grid is built.
+    The raw feed is reduced once to revenue per (category, month), which is small
+    and checkpointed. The fit uses closed-form sums: only months with revenue
+    contribute to sum(y) and sum(t*y), while sum(t) and sum(t^2) over the full
+    span follow from its length, so no zero-filled category x month grid is built.
     """
-    d = strict_date("order_date")
-    month_start = F.trunc(d, "month")
-    span = sales.agg(F.min(month_start).alias("lo"), F.max(month_start).alias("hi"))
-    packed = span.select(F.struct("lo", "hi").alias("s")).scalar()
-    lo, hi = packed["lo"], packed["hi"]
-    t = F.months_between(month_start, lo).cast("long")
-    rev = revenue()
-    per = (sales.filter(F.col("category").isNotNull())
+    monthly = materialize(
+        sales.withColumn("_m", F.trunc(strict_date("order_date"), "month"))
+        .groupBy("category", "_m").agg(F.sum(revenue()).alias("_y")))
+    span = (monthly.filter(F.col("_m").isNotNull())
+            .agg(F.struct(F.min("_m").alias("lo"), F.max("_m").alias("hi"))).scalar())
+    dated = F.col("_m").isNotNull()
+    t = F.months_between(F.col("_m"), F.col("_span.lo")).cast("long")
+    per = (monthly.filter(F.col("category").isNotNull()).withColumn("_span", span)
            .groupBy("category")
-           .agg(F.coalesce(F.sum(F.when(d.isNotNull(), rev)), F.lit(0)).cast("double").alias("sy"),
-                F.coalesce(F.sum(F.when(d.isNotNull(), rev * t)), F.lit(0)).cast("double").alias("sty")))
+           .agg(F.coalesce(F.sum(F.when(dated, F.col("_y"))), F.lit(0)).cast("double").alias("sy"),
+                F.coalesce(F.sum(F.when(dated, F.col("_y") * t)), F.lit(0)).cast("double").alias("sty"))
+           .withColumn("_span", span))
+    lo, hi = F.col("_span.lo"), F.col("_span.hi")
     n = (F.months_between(hi, lo).cast("long") + 1).cast("double")
     st = n * (n - 1) / 2
     stt = (n - 1) * n * (2 * n - 1) / 6
     denom = n * stt - st * st
     b = F.when(n > 1, (n * F.col("sty") - st * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fitted = per.withColumn("_b", b).withColumn("_a", (F.col("sy") - F.col("_b") * st) / n)
+    fitted = per.filter(hi.isNotNull()).withColumn("_b", b).withColumn("_a", (F.col("sy") - F.col("_b") * st) / n)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k")
-    out = fitted.select("category", "_a", "_b", steps)
-    return out.filter(hi.isNotNull()).select(
+    out = fitted.select("category", "_a", "_b", "_span", steps)
+    return out.select(
         "category",
         F.add_months(hi, F.col("_k")).alias("forecast_month"),
         (F.col("_a") + F.col("_b") * (n - 1 + F.col("_k"))).alias("forecast"),

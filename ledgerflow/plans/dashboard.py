@@ -17,11 +17,12 @@ from ledgerflow.operators import sales as sales_ops
 from ledgerflow.operators import timeseries
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE, big_sum, mean_half_up, ratio_half_up
 from ledgerflow.sources.tables import read_table
-from ledgerflow.sources.workspace import run_dir
+from ledgerflow.sources.workspace import materialize, run_dir
 
 
 def _rollup(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    return ops.sales_rollup(read_table(spark, data_dir, "order_lines"), keys)
+    """A narrow rollup of the raw feed, computed once and read by every branch."""
+    return materialize(ops.sales_rollup(read_table(spark, data_dir, "order_lines"), keys))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,8 +199,8 @@ def clean_employee_records(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     s5 = prepared.agg(F.struct(F.count_if(F.col("_reason").isNotNull()).alias("i"),
                                F.count_if(F.col("_reason").isNull()).alias("f"))).scalar()
-    counts.select("original_rows", "duplicates_removed", "empty_removed",
-                  s5["i"].alias("invalid_removed"), s5["f"].alias("final_rows")) \
+    counts.withColumn("_s5", s5).select("original_rows", "duplicates_removed", "empty_removed",
+                                        F.col("_s5.i").alias("invalid_removed"), F.col("_s5.f").alias("final_rows")) \
         .write.mode("overwrite").parquet(os.path.join(out, "audit"))
     return read_csv(spark, os.path.join(out, "clean_csv"), CLEAN_SCHEMA)
 
