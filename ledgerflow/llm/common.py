@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.workspace import run_dir
+
 #: Bytes of text that a Python worker expands into numpy arrays at a time; one
 #: longer text is handled alone.
 SLICE_BYTES = 1 << 21
@@ -23,6 +25,14 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder for this run under the shared checkpoint folder
+    and read it from there. For results with wide rows, which Parquet compresses."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, end to end, and the n + 1 offsets at
     which its texts start and end. A null is an empty text."""
@@ -61,17 +71,29 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def simple_text(text: Column) -> Column:
+    """The text in lower case with a space behind it, as :func:`simple_bytes`
+    expects it; null gives a single space."""
+    return F.concat(F.lower(F.coalesce(text, F.lit(""))), F.lit(" "))
+
+
+_SIMPLE = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+
+
+def simple_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`utf8`, with every ASCII character that isn't a letter or digit
+    replaced by a space. Characters beyond ASCII stay."""
+    data, offsets = utf8(column)
+    return _SIMPLE[data], offsets
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of each word, for texts whose words are
-    separated by spaces. A word never reaches into the next text."""
-    letter = np.empty(len(data) + 1, bool)
-    letter[-1] = False
-    np.not_equal(data, 32, out=letter[:-1])
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(letter[:-1] & (edge[:-1] | ~np.concatenate(([False], letter[:-2]))))
-    after = edge[1:] | ~letter[1:]
-    ends = np.flatnonzero(letter[:-1] & after) + 1
+    """Start, end and text number of each word of texts that are separated by
+    spaces, as are their words."""
+    gap = np.ones(len(data) + 2, bool)
+    np.equal(data, 32, out=gap[1:-1])
+    starts = np.flatnonzero(gap[:-2] & ~gap[1:-1])
+    ends = np.flatnonzero(~gap[1:-1] & gap[2:]) + 1
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
@@ -88,8 +110,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64(np.add.reduceat(letters * powers[place], first) + sizes.astype(np.uint64))
 
 
-def plain_words(text: Column) -> Column:
-    """Lower-cased letters and digits of a text column, with one space for each
-    run of anything else; null gives an empty text."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.btrim(spaced)
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of an id's text leaves ``fold`` modulo ``folds``; a null
+    id is in no fold."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
