@@ -196,9 +196,10 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _candidate_links(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) that connect all sets of a bucket whose sketches are similar."""
+    """Links (a, b) that connect all sets of a bucket whose sketches are similar. They
+    lead to the least set, so that the buckets of a large group yield the same ones."""
     members = buckets.join(sets.select("set_id", "n", "sketch"), "set_id").groupBy("bucket").agg(
-        F.collect_list(F.struct("set_id", "n", "sketch")).alias("sets")).select("sets")
+        F.array_sort(F.collect_list(F.struct("set_id", "n", "sketch"))).alias("sets")).select("sets")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -265,7 +266,7 @@ def _exact_links(docs: DataFrame, text: str, sets: DataFrame, groups: DataFrame,
              .join(broadcast_if_small(members.select("text_key"), 1_000_000), "text_key", "left_semi")
              .mapInArrow(tokens_of, "text_key long, tokens array<int>").groupBy("text_key").agg(F.first("tokens").alias("tokens")))
     grouped = _in_blocks(dealt, "root").join(texts, "text_key").groupBy("bucket").agg(
-        F.collect_list(F.struct("set_id", "copies", "block", "other", "tokens")).alias("sets")).select("sets")
+        F.array_sort(F.collect_list(F.struct("set_id", "copies", "block", "other", "tokens"))).alias("sets")).select("sets")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
