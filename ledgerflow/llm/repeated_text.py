@@ -91,8 +91,9 @@ def blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
-def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """Positions of ``data`` in the order of the ``length`` bytes from there on."""
+def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``data`` in the order of the ``length`` bytes from there on, and
+    for each position the rank of its first ANCHOR bytes."""
     wide = np.concatenate((data, np.full(8, END, np.uint8))).astype(np.uint64)
     for step in (1, 2, 4):
         wide[:-step] = wide[:-step] << np.uint64(8 * step) | wide[step:]
@@ -100,9 +101,10 @@ def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     while True:
         order = np.argsort(key)
         if known >= length:
-            return order
+            return order, anchors
         rank = np.empty(len(data), np.uint64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
+        anchors = rank if known == ANCHOR else None if known < ANCHOR else anchors
         step = min(known, length - known)
         key = rank << np.uint64(32) | np.concatenate((rank[step:], np.zeros(step, np.uint64)))
         known += step
@@ -110,21 +112,26 @@ def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
 
 def repeated_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and class of each string of ``length`` bytes, without END, that occurs
-    more than once in ``data``; equal strings have one class."""
-    order = suffix_order(data, length)
+    more than once in ``data``; equal strings have one class.
+
+    Starts from the intervals of equal strings of ANCHOR bytes. The members of an
+    interval that have the same byte before them are the next, longer one."""
+    order, anchors = suffix_order(data, length)
     rank = np.empty(len(data), np.int64)
     rank[order] = np.arange(len(data))
     transform, back = data[order - 1], rank[order - 1]
-    members, interval = np.arange(len(data)), np.zeros(len(data), np.int64)
-    for _ in range(length):
-        before = transform[members]
-        goes_on = before != END
-        members, extended = back[members[goes_on]], interval[goes_on] << 8 | before[goes_on]
-        by_rank = np.argsort(members)
-        members, extended = members[by_rank], extended[by_rank]
-        starts = np.diff(extended, prepend=-1) != 0
+    next_end = np.minimum.accumulate(np.where(data == END, np.arange(len(data)), len(data))[::-1])[::-1]
+    members = np.flatnonzero((next_end - np.arange(len(data)) >= ANCHOR)[order])
+    interval = anchors[order[members]].astype(np.int64)
+    for known in range(ANCHOR, length + 1):
+        starts = np.diff(interval, prepend=-1) != 0
         several = ~(starts & np.append(starts[1:], True))
         members, interval = members[several], np.cumsum(starts)[several]
+        if known < length:
+            before = transform[members]
+            by_byte = np.argsort(before, kind="stable")
+            by_byte = by_byte[:np.searchsorted(before[by_byte], END)]
+            members, interval = back[members[by_byte]], interval[by_byte] << 8 | before[by_byte]
     return order[members], interval
 
 
@@ -133,12 +140,33 @@ def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(column).alias("version"), column.alias("text"))
 
 
-def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """``texts`` with the ``ranges`` of each document, a list that its length bounds."""
-    lists = ranges.groupBy("doc", "version").agg(F.collect_list(F.struct(*[c for c in ranges.columns if c not in ("doc", "version")])).alias("ranges"))
+def _with_lists(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the list of each document, whose size its length bounds."""
     return texts.join(broadcast_if_small(stored(lists, "repeated_text"), 300_000), ["doc", "version"], how)
 
 
+def _spans(starts: DataFrame, length: int) -> DataFrame:
+    """For each document the list of its maximal ``spans`` that the strings cover."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("runs")
+            start, count = (x.to_numpy() for x in lists.flatten().flatten())
+            own = np.repeat(np.arange(batch.num_rows), pa.compute.list_value_length(lists).to_numpy())
+            by = np.lexsort((start, own))
+            own, start, end = own[by], start[by], (start + count + length - 1)[by]
+            far = own * (1 << 40)
+            reach = np.maximum.accumulate(far + end)
+            first = np.flatnonzero(np.append(True, (far + start)[1:] > reach[:-1]))
+            spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - far)[np.append(first[1:], len(own)) - 1])], ["start", "end"])
+            bounds = np.searchsorted(own[first], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("version"), pa.ListArray.from_arrays(pa.array(bounds), spans)],
+                                             ["doc", "version", "spans"])
+
+    runs = starts.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    return runs.mapInArrow(merged, "doc long, version long, spans array<struct<start: long, end: long>>")
+
+
 def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFrame:
     """``doc``, ``version``, ``start`` and ``count``: runs of strings that also start earlier."""
 
@@ -164,7 +192,7 @@ def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFram
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             data, offsets = utf8(part.column("text"))
-            lists = part.column("ranges")
+            lists = part.column("blocks")
             start, count, anchor, size = (x.to_numpy() for x in lists.flatten().flatten())
             text = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(lists).to_numpy())
             at = offsets[text] + start
@@ -173,7 +201,8 @@ def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFram
             yield pa.RecordBatch.from_arrays([part.column("doc").take(own), part.column("version").take(own), pa.array(start), pa.array(anchor),
                                               pa.array(size), pa.array(strings, pa.binary())], ["doc", "version", "start", "anchor", "size", "bytes"])
 
-    cut = stored(_with_ranges(docs, open_blocks.select(*order, "count", "anchor", "size"), "inner")
+    lists = open_blocks.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count", "anchor", "size")).alias("blocks"))
+    cut = stored(_with_lists(docs, lists, "inner")
                  .mapInArrow(cut_out, "doc long, version long, start long, anchor long, size long, bytes binary"), "repeated_text")
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,28 +268,22 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             data, offsets = utf8(part.column("text"))
-            lists = part.column("ranges")
-            start, count = (x.to_numpy() for x in lists.flatten().flatten())
-            own = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(lists).fill_null(0).to_numpy())
-            depth = np.zeros(len(data) + 1, np.int32)
-            np.add.at(depth, offsets[own] + start, 1)
-            np.add.at(depth, offsets[own] + start + count + length - 1, -1)
-            gone = np.cumsum(depth[:-1]) > 0
-            edge = np.zeros(len(data) + 1, bool)
-            edge[offsets] = True
-            first = np.flatnonzero(gone & (edge[:-1] | ~np.append(False, gone[:-1])))
-            end = np.flatnonzero(gone & (edge[1:] | ~np.append(gone[1:], False))) + 1
-            text = np.searchsorted(offsets, first, side="right") - 1
-            bounds = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
-            spans = pa.StructArray.from_arrays([pa.array(first - offsets[text]), pa.array(end - offsets[text])], ["start", "end"])
-            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(bounds), spans),
-                                              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
-
-    joined = _with_ranges(texts, starts, "left")
+            lists = part.column("spans")
+            start, end = (x.to_numpy() for x in lists.flatten().flatten())
+            own = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(lists).to_numpy())
+            edges = np.zeros(len(data) + 1, np.int8)
+            np.add.at(edges, offsets[own] + start, 1)
+            np.add.at(edges, offsets[own] + end, -1)
+            stays = np.cumsum(edges[:-1], dtype=np.int8) == 0
+            kept = [data[a:b][stays[a:b]].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(offsets)), lists, pa.array(kept, pa.binary())],
+                                             ["doc_id", "n_bytes", "spans", "kept"])
+
+    spans = "array<struct<start: long, end: long>>"
+    joined = _with_lists(texts, _spans(starts, length), "left")
     name = F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id")
-    return joined.select(name, "text", "ranges").mapInArrow(
-        without, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    return joined.select(name, "text", F.coalesce("spans", F.array().cast(spans)).alias("spans")).mapInArrow(
+        without, f"doc_id long, n_bytes long, spans {spans}, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
