@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,12 +139,13 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     langs = sorted(r["lang"] for r in found.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect())
     if len(langs) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages to learn")
-    rows = found.toPandas()
+    rows = found.toArrow()
     found.unpersist()
     if not langs:
         return None
     n = np.zeros((CELLS + len(SCRIPTS), len(langs)))
-    n[rows["cell"].to_numpy(), np.searchsorted(langs, rows["lang"].to_numpy(dtype=str))] = rows["n"].to_numpy()
+    column = pa.compute.index_in(rows["lang"], pa.array(langs, pa.string()))
+    n[rows["cell"].to_numpy(), column.to_numpy()] = rows["n"].to_numpy()
     return fit_model(langs, n)
 
 

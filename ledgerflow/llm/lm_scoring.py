@@ -60,10 +60,11 @@ def learn_models(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n[0, cell]), pa.array(n[1, cell])], ["cell", "rest", "target"])
 
     sums = (texts.mapInArrow(counted, "cell long, rest long, target long").groupBy("cell")
-            .agg(F.sum("rest").alias("rest"), F.sum("target").alias("target")).toPandas())
+            .agg(F.sum("rest").alias("rest"), F.sum("target").alias("target")).toArrow())
     n = np.zeros((2, size), np.float32)
-    n[0, sums["cell"]] = sums["rest"] + sums["target"]
-    n[1, sums["cell"]] = sums["target"]
+    cell, rest, target = (sums[c].to_numpy() for c in ("cell", "rest", "target"))
+    n[0, cell] = rest + target
+    n[1, cell] = target
     return n
 
 
