@@ -73,6 +73,12 @@ def ratio_half_up(num: ColumnOrName, den: ColumnOrName, places: int) -> Column:
     return F.when(d != 0, sign * q / F.lit(scale))
 
 
+def percent_half_up(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
+    """``part`` as an exact percentage of ``whole``; see :func:`ratio_half_up`. The
+    product with 100 is a decimal, so 64-bit totals of any size are fine."""
+    return ratio_half_up(col_of(part).cast("decimal(38,0)") * 100, whole, places)
+
+
 def mean_half_up(c: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the mean of non-null integer values, rounded half-up exactly."""
     c = col_of(c)

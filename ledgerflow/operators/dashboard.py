@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import money_label, month_label, ratio_half_up, revenue, strict_date
+from ledgerflow.functions.columns import money_label, month_label, percent_half_up, ratio_half_up, revenue, strict_date
 from ledgerflow.operators.ranking import top_products
 
 ROLLUP_KEYS = ["category", "region", "channel", "product", "month_start"]
@@ -44,7 +44,7 @@ def _positioned(per: DataFrame, value: str = "value") -> DataFrame:
 
 
 def _share(value: Column, total: Column, places: int = 1) -> Column:
-    return ratio_half_up(value * 100, total, places)
+    return percent_half_up(value, total, places)
 
 
 def kpi_cards(rollup: DataFrame) -> DataFrame:
@@ -126,8 +126,7 @@ def quarter_growth_from(rollup: DataFrame) -> DataFrame:
                   F.lag("revenue").over(w))
     out = per.withColumn("prev_revenue", prev)
     return out.select("quarter_start", "revenue", "prev_revenue",
-                      ratio_half_up((F.col("revenue") - F.col("prev_revenue")) * 100,
-                                    F.col("prev_revenue"), 1).alias("growth_pct")).orderBy("quarter_start")
+                      percent_half_up(F.col("revenue") - F.col("prev_revenue"), "prev_revenue", 1).alias("growth_pct")).orderBy("quarter_start")
 
 
 def monthly_series_from(rollup: DataFrame, year: Column | int) -> DataFrame:

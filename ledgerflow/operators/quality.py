@@ -141,8 +141,11 @@ CLEAN_ORDER = [
 
 def flag_clean_order_lines(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Canonical labels and the parsed date on current lines, with ``reason``: the
-    first rule that drops the line from the clean table (null when kept)."""
-    canon = canonicalize_labels(current, catalog).withColumn("order_date", strict_date("order_date"))
+    first rule that drops the line from the clean table (null when kept). A dropped
+    line has its labels as stored, and its date as stored in ``order_date_text``."""
+    labels = ["category", "region", "channel"]
+    stored = current.withColumn("_stored", F.struct(*labels, "order_date"))
+    canon = canonicalize_labels(stored, catalog).withColumn("order_date", strict_date("order_date"))
     reason = first_failure([
         ("order_date", F.col("order_date").isNull()),
         ("price", F.col("price").isNull() | (F.col("price") < 0)),
@@ -150,7 +153,11 @@ def flag_clean_order_lines(current: DataFrame, catalog: DataFrame) -> DataFrame:
         ("channel", F.col("channel").isNull()),
         ("region", F.col("region").isNull()),
     ])
-    return canon.withColumn("reason", reason)
+    flagged, dropped = canon.withColumn("reason", reason), F.col("reason").isNotNull()
+    return flagged.withColumns({
+        **{c: F.when(dropped, F.col("_stored")[c]).otherwise(F.col(c)) for c in labels},
+        "order_date_text": F.when(dropped, F.col("_stored.order_date")),
+    }).drop("_stored")
 
 
 def kept_clean_lines(flagged: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ key to one task. The operators here avoid that:
   ``(group, value)`` pairs with their multiplicities, cut into quantile ranges
   per group, then joins the rank back: windows only hold one range of distinct
   values, and the join can be split by adaptive skew handling.
-* :func:`top_within` applies the same ranks, filtered to the top ``n`` before the
-  join, so only the rows holding a top value pass and no task has to hold a whole
+* :func:`top_within` ranks only the first ``n`` distinct values of each group and
+  joins them to the rows, so only the rows holding a top value pass and no task has to hold a whole
   group, even when one value is shared by a huge number of rows.
 """
 
@@ -52,7 +52,7 @@ def _value_ranks(df: DataFrame, partition: str, order: str, out: str, buckets: i
     ranked = keyed.join(offsets, named(partition).eqNullSafe(offsets["_op"]) & (keyed["_b"] == offsets["_ob"]))
     return ranked.select(
         named(partition).alias("_p"), named(order).alias("_o"),
-        (F.col("_off") + F.col("_local") + 1).cast("int").alias(out),
+        (F.col("_off") + F.col("_local") + 1).alias(out),
     )
 
 
@@ -65,18 +65,30 @@ def rank_within(df: DataFrame, partition: str, order: str, out: str = "rank", bu
     """Add ``out = 1 + number of rows in the same ``partition`` value with a strictly
     greater ``order`` value``; null ``order`` values rank after every number. Null
     partition values form their own group. Ties share a rank and leave gaps."""
-    return _attach(df, _value_ranks(df, partition, order, out, buckets), partition, order)
+    ranks = _value_ranks(df, partition, order, out, buckets)
+    return _attach(df, ranks.withColumn(out, F.col(out).cast("int")), partition, order)
 
 
-def top_within(df: DataFrame, partition: str, order: str, n: int = 1, out: str = "rank",
-               buckets: int = 256) -> DataFrame:
+def top_values(counts: DataFrame, partition: str, order: str, n: int, out: str) -> DataFrame:
+    """From the number of rows ``_n`` of each distinct value: the values with a rank
+    of at most ``n``. They are among the first ``n`` distinct ones of their group, and
+    Spark drops all others before it shuffles."""
+    best = Window.partitionBy("_p").orderBy(F.col("_o").desc_nulls_last())
+    first = (counts.select(named(partition).alias("_p"), named(order).alias("_o"), "_n")
+             .withColumn("_row", F.row_number().over(best)).filter(F.col("_row") <= n))
+    above = F.coalesce(F.sum("_n").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = first.withColumn(out, above + 1).filter(F.col(out) <= n)
+    return ranked.select("_p", "_o", F.col(out).cast("int").alias(out))
+
+
+def top_within(df: DataFrame, partition: str, order: str, n: int = 1, out: str = "rank") -> DataFrame:
     """Rows whose rank (as in :func:`rank_within`) is at most ``n``, ties included.
 
     The qualifying values are found on the value counts (at most ``n`` per group)
     and the rows holding them are kept by a join, so a group whose top value is
     shared by a huge number of rows is still spread over many tasks."""
-    ranks = _value_ranks(df, partition, order, out, buckets).filter(F.col(out) <= n)
-    return _attach(df, ranks, partition, order)
+    counts = df.groupBy(named(partition), named(order)).agg(F.count(F.lit(1)).alias("_n"))
+    return _attach(df, top_values(counts, partition, order, n, out), partition, order)
 
 
 def sort_rows(df: DataFrame, *keys) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import mean_half_up, ratio_half_up, revenue, strict_date
+from ledgerflow.functions.columns import mean_half_up, percent_half_up, ratio_half_up, revenue, strict_date
 
 ENRICHED_ORDER = [
     "order_id", "line_no", "customer_id", "product_id", "category", "product", "price",
@@ -157,7 +157,7 @@ def region_revenue_share(sales: DataFrame) -> DataFrame:
     per = summarize(sales, ["region"], {"revenue": F.coalesce(F.sum(revenue()), F.lit(0).cast("long"))})
     total = sales.agg(F.sum(revenue())).scalar()
     return (per.withColumn("_total", total)
-            .select("region", "revenue", ratio_half_up(F.col("revenue") * 100, F.col("_total"), 2).alias("share_pct")))
+            .select("region", "revenue", percent_half_up("revenue", "_total", 2).alias("share_pct")))
 
 
 def distinct_orders_by_channel(sales: DataFrame) -> DataFrame:
@@ -186,8 +186,11 @@ LATE_AFTER_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
 def lateness_micros(order_day: Column, arrived: Column) -> Column:
-    """Microseconds from the start of the order day to arrival."""
-    return F.timestamp_diff("MICROSECOND", order_day.cast("timestamp_ntz"), arrived)
+    """Microseconds from the start of the order day to arrival. Both are read as
+    stored, so the session's time zone and its clock changes don't matter."""
+    days = F.date_diff(arrived.cast("date"), order_day).cast("long")
+    seconds = F.hour(arrived) * 3600 + F.minute(arrived) * 60 + F.extract(F.lit("SECOND"), arrived)
+    return days * 86_400_000_000 + (seconds * 1_000_000).cast("long")
 
 
 def late_arrivals(sales: DataFrame, late_after_micros: int = LATE_AFTER_MICROS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import month_label, ratio_half_up, revenue, strict_date
+from ledgerflow.functions.columns import month_label, percent_half_up, ratio_half_up, revenue, strict_date
 from ledgerflow.sources.workspace import materialize
 
 
@@ -21,7 +21,7 @@ def dated(sales: DataFrame, date_col: str = "order_date", out: str = "_d") -> Da
 
 def growth_pct(cur: Column, prev: Column, places: int = 1) -> Column:
     """100 * (cur - prev) / prev rounded half-up; null when prev is null or 0."""
-    return ratio_half_up((cur - prev) * 100, prev, places)
+    return percent_half_up(cur - prev, prev, places)
 
 
 def _with_previous(per: DataFrame, period: str, step_months: int, value: str,

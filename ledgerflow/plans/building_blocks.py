@@ -52,13 +52,12 @@ def order_lines_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def query_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run ``sql``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Run ``sql`` over DataFrames, each named by its keyword in braces. Views that
+    the session already has stay as they are."""
+    return spark.sql(sql, **tables)
 
 
-# Category x region breakdown as SQL text over a view named ``sales``; the mean is
+# Category x region breakdown as SQL text over the table ``{sales}``; the mean is
 # rounded half-up exactly from the integer sum and count.
 SALES_VIEW_SQL = """
 SELECT category, region, count(order_id) AS orders,
@@ -69,7 +68,7 @@ SELECT category, region, count(order_id) AS orders,
                  + count(CAST(price AS BIGINT) * quantity))
                 div (2 * count(CAST(price AS BIGINT) * quantity)) AS DOUBLE) / 100
        END AS avg_revenue
-FROM sales
+FROM {sales}
 GROUP BY category, region
 ORDER BY category ASC NULLS FIRST, total_revenue DESC NULLS LAST, region ASC NULLS FIRST
 """

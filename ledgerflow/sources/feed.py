@@ -38,7 +38,7 @@ def _field_pattern(sep: str) -> str:
 
 
 def _well_quoted(prefixed: Column, sep: str) -> Column:
-    return prefixed.rlike(rf"^(?:{sep}(?:{_field_pattern(sep)}))+\z")
+    return prefixed.rlike(rf"^(?:{sep}(?:{_field_pattern(sep)}))++\z")
 
 
 def _split(prefixed: Column, sep: str) -> Column:

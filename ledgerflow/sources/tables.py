@@ -95,28 +95,11 @@ def load_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return spark.read.schema(schema).format(fmt).options(**options).load(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = False) -> DataFrame:
-    """Read one of the raw tables from ``data_dir`` with its declared schema.
-
-    ``balance`` is for CPU-heavy per-row work (text parsing): see :func:`balanced`.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the raw tables from ``data_dir`` with its declared schema."""
     schema = DECLARED_SCHEMAS.get(name)
     path = table_path(data_dir, name)
-    df = spark.read.parquet(path) if schema is None else load_typed(spark, path, schema)
-    return balanced(df) if balance else df
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread rows over every task slot when the scan yields fewer partitions than
-    there are slots (a small file stored as one row group), so heavy per-row work
-    runs in parallel. A large input already splits into more partitions than
-    slots and is returned unchanged, with no extra shuffle."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if parts >= slots else df.repartition(slots)
+    return spark.read.parquet(path) if schema is None else load_typed(spark, path, schema)
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructType) -> DataFrame:

@@ -4,10 +4,9 @@ Arrivals are Parquet files landing in a folder, read with a file stream source
 against the declared schema. Every job keeps its progress in a checkpoint under
 its state folder and can be stopped and started again at any point:
 
-* Exact repeats (re-deliveries) carry the same ``ingested_at`` as the original,
-  so they are dropped by a streaming ``dropDuplicates`` over every column with a
-  watermark on ``ingested_at``; the dedup state expires once the watermark has
-  passed, which keeps it bounded for a feed that arrives in ``ingested_at`` order.
+* Exact repeats (re-deliveries) are dropped by comparing each micro-batch with the
+  stored hashes of earlier rows that arrived on the same days. Files may land in any
+  order.
 * Each micro-batch is reduced to a small aggregate and merged into a result table
   that commits one snapshot per batch id. A batch replayed after a restart finds
   its id already committed and is skipped, so nothing is lost or counted twice.
@@ -18,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import revenue, strict_date
@@ -27,53 +26,52 @@ from ledgerflow.plans.current import current_lines_table, merge_current
 from ledgerflow.sources.snapshots import VersionedTable
 from ledgerflow.sources.tables import ORDER_LINES_SCHEMA, literal_rows
 
-DEDUP_DELAY = "2 hours"
+#: Landed files per micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
-def arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming DataFrame of order lines landing as Parquet files in ``landing_dir``."""
-    reader = spark.readStream.schema(ORDER_LINES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return (spark.readStream.schema(ORDER_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(landing_dir))
 
 
-def distinct_arrivals(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Arrivals with exact repeats removed, using bounded, watermarked state.
+class SeenKeys:
+    """The keys that earlier micro-batches have brought, as stored hashes.
 
-    Watermarks need an instant, so the wall-clock ``ingested_at`` is read as a
-    timestamp in the session time zone for the event time; the delay covers a
-    daylight-saving shift."""
-    cols = stream.columns
-    return (stream.withColumn("_event_time", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("_event_time", delay)
-            .dropDuplicates([*cols, "_event_time"])
-            .drop("_event_time"))
+    Unlike a watermark, this forgets nothing: a first delivery counts however late
+    its file lands. Hashes are split by ``part``, so a batch reads only the parts
+    that its own rows belong to. A replayed batch ignores what it stored itself."""
 
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], part: Column):
+        self.spark, self.root, self.keys, self.part = spark, root, keys, part
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                        stateful: bool = False) -> None:
-    """Process everything that has landed, one micro-batch at a time, then stop.
+    def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``batch`` whose keys are new, one for each key."""
+        values = [v for c in self.keys for v in (F.col(c), F.col(c).isNull())]
+        rows = batch.dropDuplicates(self.keys).withColumns({
+            "_part": F.coalesce(self.part.cast("string"), F.lit("none")), "_a": F.xxhash64(*values), "_b": F.xxhash64(F.lit(1), *values)})
+        if batch_id:
+            parts = rows.select("_part").distinct()
+            seen = (self.spark.read.schema("_a long, _b long, batch long, _part string").parquet(self.root)
+                    .filter(F.col("batch") < batch_id).join(parts, "_part", "left_semi"))
+            rows = rows.join(seen, ["_part", "_a", "_b"], "left_anti")
+        rows.select("_a", "_b", "_part").write.mode("overwrite").partitionBy("_part").parquet(
+            os.path.join(self.root, f"batch={batch_id}"))
+        return rows.drop("_part", "_a", "_b")
 
-    For a ``stateful`` stream (one with watermarked dedup state) each micro-batch
-    is persisted, so the state operator runs once however many actions the
-    handler takes, and the empty batches that only advance the watermark and
-    expire state skip the handler. Stateless streams get no such batches."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not stateful:
-            on_batch(batch, batch_id)
-            return
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+def distinct_arrivals(spark: SparkSession, state_dir: str) -> SeenKeys:
+    """Exact repeats (re-deliveries) carry the same ``ingested_at`` as the original,
+    so each batch is compared with what arrived on the same days."""
+    return SeenKeys(spark, os.path.join(state_dir, "seen_rows"), ORDER_LINES_SCHEMA.names, F.to_date("ingested_at"))
+
 
+def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Process everything that has landed, one micro-batch at a time, then stop."""
     query = (stream.writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(handle)
+             .foreachBatch(on_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -121,8 +119,10 @@ class DailyRevenueStream:
         self.result = SummedTable(spark, os.path.join(state_dir, "daily"), ["order_day", "channel"],
                                   ["lines", "revenue"])
         self.late_dir = os.path.join(state_dir, "late_rows")
+        self.seen = distinct_arrivals(spark, state_dir)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.seen.new(batch, batch_id)
         if self.late_after is None:
             self.result.merge(_daily(batch), batch_id)
             return
@@ -132,8 +132,8 @@ class DailyRevenueStream:
         self.result.merge(_daily(batch.filter(~is_late)), batch_id)
 
     def run(self) -> None:
-        stream = distinct_arrivals(arrivals(self.spark, self.landing))
-        run_until_caught_up(stream, os.path.join(self.state, "_checkpoint"), self._on_batch, stateful=True)
+        run_until_caught_up(arrivals(self.spark, self.landing), os.path.join(self.state, "_checkpoint"),
+                            self._on_batch)
 
     def read(self) -> DataFrame:
         out = self.result.read()
@@ -183,9 +183,8 @@ class KpiTotalsStream:
     """Running totals over distinct arrivals: records, distinct orders, revenue and
     the latest arrival time.
 
-    Distinct orders need the set of order ids seen so far, which no watermark can
-    bound (an order's lines arrive over months); a second query keeps that set in
-    its dedup state and counts each new id once.
+    Distinct orders need all order ids so far (an order's lines arrive over months);
+    they are stored as hashes, in parts by id, and each new id counts once.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str):
@@ -194,22 +193,22 @@ class KpiTotalsStream:
                                   ["last_ingested_at"])
         self.orders = SummedTable(spark, os.path.join(state_dir, "orders"), [], ["orders"])
 
-    def _on_rows(self, batch: DataFrame, batch_id: int) -> None:
-        part = batch.agg(F.count(F.lit(1)).alias("records"),
-                         F.coalesce(F.sum(revenue()), F.lit(0).cast("long")).alias("revenue"),
-                         F.max("ingested_at").alias("last_ingested_at"))
-        self.totals.merge(part, batch_id)
+        self.seen = distinct_arrivals(spark, state_dir)
+        self.seen_orders = SeenKeys(spark, os.path.join(state_dir, "seen_orders"), ["order_id"],
+                                    F.pmod("order_id", F.lit(64)))
 
-    def _on_orders(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.merge(batch.agg(F.count(F.lit(1)).alias("orders")), batch_id)
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.seen.new(batch, batch_id)
+        part = rows.agg(F.count(F.lit(1)).alias("records"),
+                        F.coalesce(F.sum(revenue()), F.lit(0).cast("long")).alias("revenue"),
+                        F.max("ingested_at").alias("last_ingested_at"))
+        self.totals.merge(part, batch_id)
+        orders = self.seen_orders.new(batch.filter(F.col("order_id").isNotNull()).select("order_id"), batch_id)
+        self.orders.merge(orders.agg(F.count(F.lit(1)).alias("orders")), batch_id)
 
     def run(self) -> None:
-        stream = arrivals(self.spark, self.landing)
-        run_until_caught_up(distinct_arrivals(stream), os.path.join(self.state, "_checkpoint_rows"), self._on_rows,
-                            stateful=True)
-        new_orders = stream.filter(F.col("order_id").isNotNull()).select("order_id").dropDuplicates(["order_id"])
-        run_until_caught_up(new_orders, os.path.join(self.state, "_checkpoint_orders"), self._on_orders,
-                            stateful=True)
+        run_until_caught_up(arrivals(self.spark, self.landing), os.path.join(self.state, "_checkpoint"),
+                            self._on_batch)
 
     def read(self) -> DataFrame:
         totals, orders = self.totals.read(), self.orders.read()

@@ -30,7 +30,7 @@ def test_rank_matches_brute_force(spark, buckets):
     df = spark.createDataFrame(rows, "g string, v long")
     got = Counter(tuple(r) for r in ranking.rank_within(df, "g", "v", buckets=buckets).collect())
     assert got == brute_rank(rows)
-    top = Counter(tuple(r) for r in ranking.top_within(df, "g", "v", 3, buckets=buckets).collect())
+    top = Counter(tuple(r) for r in ranking.top_within(df, "g", "v", 3).collect())
     assert top == Counter({k: c for k, c in brute_rank(rows).items() if k[2] <= 3})
 
 

@@ -125,3 +125,14 @@ def test_kpi_totals_without_order_ids(spark):
     job.run()
     row = job.read().first()
     assert (row.records, row.orders, row.revenue) == (1, 0, 6)
+
+
+def test_late_landing_files_count(spark):
+    """An older first delivery that lands second counts; a re-delivery doesn't."""
+    root = tempfile.mkdtemp()
+    job = fs.daily_revenue_stream(spark, f"{root}/in", f"{root}/state")
+    newer, older = FIRST[0], (9, 1, None, 100, "Toys", "Ball", 10, 1, "South", "2024-02-01", "Store", dt.datetime(2024, 2, 1, 5))
+    for part in ([newer], [older, newer], [older]):
+        spark.createDataFrame(part, ORDER_LINES_SCHEMA).write.mode("append").parquet(f"{root}/in")
+        job.run()
+    assert sorted((r.lines, r.revenue) for r in job.read().collect()) == [(1, 10), (1, 20)]
