@@ -64,15 +64,20 @@ def _starts(words: Column) -> Column:
 
 def _slotted(rows: DataFrame, text: str) -> DataFrame:
     """``rows`` exploded to windows: ``at``, ``hash``, and ``slots``, the values in
-    the window with the place where they stand."""
+    the window with the place where they stand. Only the finished windows are
+    exploded, so that no row carries its text's word lists along."""
     words = rows.withColumn("words", template_words(F.col(text))).withColumn("values", slot_values(F.col(text)))
-    marked = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*MARKS), i + 1)), lambda i: i.isNotNull())
-    at = (words.withColumn("marked", marked).withColumn("at", F.explode(_starts(F.col("words"))))
-          .withColumn("window", _window(F.col("words"), F.col("at"))))
-    inside = F.filter(F.transform("marked", lambda i, k: F.struct((i - F.col("at")).alias("place"), F.get("values", k).alias("value"))),
-                      lambda s: s["place"].between(0, WINDOW - 1))
-    return at.select(*[c for c in rows.columns if c != text], "at", F.size("words").alias("n_words"), F.xxhash64("window").alias("hash"),
-                     inside.alias("slots")).where(F.size("slots") <= WINDOW - PLAIN_WORDS)
+    marked = words.withColumn("marked", F.filter(F.transform("words", lambda w, i: F.when(w.isin(*MARKS), i + 1)), lambda i: i.isNotNull()))
+
+    def window(at: Column) -> Column:
+        places = F.filter(F.sequence(at, at + (WINDOW - 1)), lambda i: F.get("words", i - 1).isin(*MARKS))
+        slots = F.transform(places, lambda i: F.struct(
+            (i - at).alias("place"), F.get("values", (F.array_position("marked", i) - 1).cast("int")).alias("value")))
+        return F.struct(at.alias("at"), F.xxhash64(_window(F.col("words"), at)).alias("hash"), slots.alias("slots"))
+
+    kept = [c for c in rows.columns if c != text]
+    windows = marked.select(*kept, F.size("words").alias("n_words"), F.explode(F.transform(_starts(F.col("words")), window)).alias("window"))
+    return windows.select(*kept, "n_words", "window.*").where(F.size("slots") <= WINDOW - PLAIN_WORDS)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
