@@ -5,7 +5,7 @@ against the declared schema. Every job keeps its progress in a checkpoint under
 its state folder and can be stopped and started again at any point:
 
 * Exact repeats (re-deliveries) are dropped by comparing each micro-batch with the
-  stored hashes of earlier rows that arrived on the same days. Files may land in any
+  stored hashes of earlier rows that arrived in the same months. Files may land in any
   order.
 * Each micro-batch is reduced to a small aggregate and merged into a result table
   that commits one snapshot per batch id. A batch replayed after a restart finds
@@ -63,8 +63,9 @@ class SeenKeys:
 
 def distinct_arrivals(spark: SparkSession, state_dir: str) -> SeenKeys:
     """Exact repeats (re-deliveries) carry the same ``ingested_at`` as the original,
-    so each batch is compared with what arrived on the same days."""
-    return SeenKeys(spark, os.path.join(state_dir, "seen_rows"), ORDER_LINES_SCHEMA.names, F.to_date("ingested_at"))
+    so each batch is compared with what arrived in the same months."""
+    return SeenKeys(spark, os.path.join(state_dir, "seen_rows"), ORDER_LINES_SCHEMA.names,
+                    F.trunc(F.to_date("ingested_at"), "month"))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
