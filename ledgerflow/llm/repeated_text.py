@@ -10,7 +10,9 @@ Earlier means in a document with a smaller id, or further left in the same one.
    strings that are repeated in part. For these, common prefixes are derived on a
    Burrows-Wheeler transform: intervals of equal strings are extended backwards by
    one byte at a time, breadth first, and stop at the minimum length.
-3. Anchors with very many different blocks are compared string by string instead.
+3. Anchors with very many different blocks are split first: their blocks go through
+   the same steps again with longer anchors, at last with whole strings as anchors,
+   which need no comparison.
 
 Defined cases: a null text is empty; shorter texts than ``length`` stay whole; a null
 id is smaller than all others. Documents with the same id are ordered by a hash of
@@ -20,6 +22,7 @@ their text, and repeated rows are one document, whose rows all get its result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,7 @@ from ledgerflow.sources.tables import read_table
 LENGTH = 100
 ANCHOR = 32
 
-#: Different blocks of one anchor that are compared in one task.
+#: Blocks of one anchor that are compared in one task.
 MOST_BLOCKS = 2000
 
 #: Bytes of blocks for one Burrows-Wheeler transform; more only for one anchor.
@@ -47,32 +50,41 @@ PIECE = 1 << 21
 END = 0xFF
 
 
-def string_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the ANCHOR bytes and of the ``length`` bytes that start at each
+def anchor_sizes(length: int) -> list[int]:
+    """Bytes of an anchor at each split; the last anchors are whole strings."""
+    return sorted({ANCHOR, length - (length - ANCHOR) // 4, length})
+
+
+def string_hashes(data: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``size`` bytes and of the ``length`` bytes that start at each
     position; zeros stand in for what lies behind the end."""
     wide = np.concatenate((data, np.zeros(length + ANCHOR, np.uint8))).astype(np.uint64)
     for step in (1, 2, 4):
         wide[:-step] |= wide[step:] << np.uint64(8 * step)
     n, odd = len(data) + length, mix64(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
     short = mix64(sum(mix64(wide[8 * k:8 * k + n]) * odd[k] for k in range(ANCHOR // 8)))
-    long = np.zeros(len(data), np.uint64)
-    for k in [*range(0, length - ANCHOR, ANCHOR), length - ANCHOR]:
-        long = (long ^ short[k:k + len(data)]) * odd[0]
-        long ^= long >> np.uint64(31)
-    return short[:len(data)], long
 
+    def joined(size: int, factor: np.uint64) -> np.ndarray:
+        total = np.zeros(len(data), np.uint64)
+        for k in [*range(0, size - ANCHOR, ANCHOR), size - ANCHOR]:
+            total = (total ^ short[k:k + len(data)]) * factor
+            total ^= total >> np.uint64(31)
+        return total
+
+    return short[:len(data)] if size == ANCHOR else joined(size, odd[1]), joined(length, odd[0])
 
-def blocks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+
+def blocks(data: np.ndarray, offsets: np.ndarray, length: int, size: int = ANCHOR) -> tuple[np.ndarray, ...]:
     """Text number, first start, number of starts, anchor hash and block hash of
-    every run of strings with a common anchor."""
+    every run of strings with a common anchor of ``size`` bytes."""
     found = []
     last = np.repeat(offsets[1:], np.diff(offsets)) - length
     for start in range(0, len(data), PIECE):
         part = data[start:start + PIECE + length]
-        short, long = string_hashes(part, length)
+        short, long = string_hashes(part, length, size)
         place = np.arange(len(part), dtype=np.uint64)
         least = short >> np.uint64(24) << np.uint64(24) | place
-        width, span = 1, length - ANCHOR + 1
+        width, span = 1, length - size + 1
         while width < span:
             step = min(width, span - width)
             least[:-step] = np.minimum(least[:-step], least[step:])
@@ -140,9 +152,9 @@ def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64(column).alias("version"), column.alias("text"))
 
 
-def _with_lists(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """``texts`` with the list of each document, whose size its length bounds."""
-    return texts.join(broadcast_if_small(stored(lists, "repeated_text"), 300_000), ["doc", "version"], how)
+def _with_lists(texts: DataFrame, lists: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``texts`` with the list of each, whose size its length bounds."""
+    return texts.join(broadcast_if_small(stored(lists, "repeated_text"), 300_000), keys, how)
 
 
 def _spans(starts: DataFrame, length: int) -> DataFrame:
@@ -169,23 +181,36 @@ def _spans(starts: DataFrame, length: int) -> DataFrame:
 
 def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFrame:
     """``doc``, ``version``, ``start`` and ``count``: runs of strings that also start earlier."""
+    texts, starts = docs.withColumn("base", F.lit(0).cast("long")), []
+    for size in anchor_sizes(length):
+        found, texts = _split_by_anchor(texts, length, size, most_blocks)
+        starts.append(found)
+        if texts.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, starts)
+
+
+def _split_by_anchor(texts: DataFrame, length: int, size: int, most_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The repeated starts in ``texts`` (pieces of documents from ``base`` on) but for
+    anchors with more than ``most_blocks`` blocks, and the blocks of those as texts."""
 
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            text, *rest = blocks(*utf8(part.column("text")), length)
-            text = pa.array(text)
-            yield pa.RecordBatch.from_arrays([part.column("doc").take(text), part.column("version").take(text), *map(pa.array, rest)],
-                                             ["doc", "version", "start", "count", "anchor", "block"])
+            text, start, *rest = blocks(*utf8(part.column("text")), length, size)
+            base = part.column("base").to_numpy()[text]
+            own = [part.column(c).take(pa.array(text)) for c in keys]
+            yield pa.RecordBatch.from_arrays([*own, *map(pa.array, (base + start, *rest))], [*keys, "start", "count", "anchor", "block"])
 
-    kind = "doc long, version long, start long, count long, anchor long, block long"
+    keys = ["doc", "version", "base"]
+    kind = "doc long, version long, base long, start long, count long, anchor long, block long"
     order = ["doc", "version", "start"]
     same_anchor = Window.partitionBy("anchor").orderBy("block", *order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_block = Window.partitionBy("anchor", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    found = stored(docs.mapInArrow(anchored, kind)
+    found = stored(texts.mapInArrow(anchored, kind)
                    .withColumns({"least": F.min("block").over(same_anchor), "most": F.max("block").over(same_anchor), "size": F.count("*").over(same_anchor)})
                    .withColumn("first", F.first(F.struct(*order)).over(same_block))
                    .withColumn("repeated", F.struct(*order) != F.col("first"))
-                   .where("repeated or least <> most").select(*order, "count", "anchor", "size", "repeated"), "repeated_text")
+                   .where("repeated or least <> most").select(*order, "base", "count", "anchor", "size", "repeated"), "repeated_text")
     whole = found.where("repeated").select(*order, "count")
     open_blocks = found.where("not repeated").distinct()
 
@@ -193,16 +218,16 @@ def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFram
         for part in text_slices(batches, "text"):
             data, offsets = utf8(part.column("text"))
             lists = part.column("blocks")
-            start, count, anchor, size = (x.to_numpy() for x in lists.flatten().flatten())
+            start, count, anchor, n_blocks = (x.to_numpy() for x in lists.flatten().flatten())
             text = np.repeat(np.arange(part.num_rows), pa.compute.list_value_length(lists).to_numpy())
-            at = offsets[text] + start
+            at = offsets[text] + start - part.column("base").to_numpy()[text]
             strings = [data[a:a + n + length - 1].tobytes() for a, n in zip(at, count)]
             own = pa.array(text)
             yield pa.RecordBatch.from_arrays([part.column("doc").take(own), part.column("version").take(own), pa.array(start), pa.array(anchor),
-                                              pa.array(size), pa.array(strings, pa.binary())], ["doc", "version", "start", "anchor", "size", "bytes"])
+                                              pa.array(n_blocks), pa.array(strings, pa.binary())], ["doc", "version", "start", "anchor", "size", "bytes"])
 
-    lists = open_blocks.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count", "anchor", "size")).alias("blocks"))
-    cut = stored(_with_lists(docs, lists, "inner")
+    lists = open_blocks.groupBy(*keys).agg(F.collect_list(F.struct("start", "count", "anchor", "size")).alias("blocks"))
+    cut = stored(_with_lists(texts, lists, keys, "inner")
                  .mapInArrow(cut_out, "doc long, version long, start long, anchor long, size long, bytes binary"), "repeated_text")
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,13 +252,8 @@ def _repeated_starts(docs: DataFrame, length: int, most_blocks: int) -> DataFram
     partly = (cut.where(F.col("size") <= most_blocks).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(expanded, "doc long, version long, start long, count long"))
 
-    strings = cut.where(F.col("size") > most_blocks).select(
-        "doc", "version", "start", "bytes", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("shift")).select(
-        "doc", "version", (F.col("start") + F.col("shift")).alias("start"), F.substring("bytes", F.col("shift") + 1, F.lit(length)).alias("string"))
-    keyed = strings.select(*order, F.xxhash64("string").alias("a"), F.xxhash64("string", F.lit(1)).alias("b"))
-    firsts = keyed.groupBy("a", "b").agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    common = keyed.join(firsts, ["a", "b"]).where(F.struct(*order) != F.col("first")).select(*order, F.lit(1).cast("long").alias("count"))
-    return whole.unionByName(partly).unionByName(common)
+    many = cut.where(F.col("size") > most_blocks).select("doc", "version", F.col("start").alias("base"), F.col("bytes").alias("text"))
+    return whole.unionByName(partly), many
 
 
 def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +300,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                                              ["doc_id", "n_bytes", "spans", "kept"])
 
     spans = "array<struct<start: long, end: long>>"
-    joined = _with_lists(texts, _spans(starts, length), "left")
+    joined = _with_lists(texts, _spans(starts, length), ["doc", "version"], "left")
     name = F.when(F.col("doc") != -(1 << 63), F.col("doc")).alias("doc_id")
     return joined.select(name, "text", F.coalesce("spans", F.array().cast(spans)).alias("spans")).mapInArrow(
         without, f"doc_id long, n_bytes long, spans {spans}, kept binary")
