@@ -160,6 +160,23 @@ def region_revenue_share(sales: DataFrame) -> DataFrame:
             .select("region", "revenue", percent_half_up("revenue", "_total", 2).alias("share_pct")))
 
 
+def category_channel_mix(sales: DataFrame) -> DataFrame:
+    """Revenue per category and month, with the parts and percentages (1 place) taken
+    online and in stores. Lines without a valid date form a month of their own."""
+    rev, zero = revenue(), F.lit(0).cast("long")
+
+    def taken(*channels: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("channel").isin(*channels), rev)), zero)
+
+    per = summarize(sales.withColumn("month", F.trunc(strict_date("order_date"), "month")), ["category", "month"], {
+        "revenue": F.coalesce(F.sum(rev), zero),
+        "online_revenue": taken("Online"),
+        "store_revenue": taken("Store", "In-Store"),
+    })
+    return per.withColumns({"online_pct": percent_half_up("online_revenue", "revenue", 1),
+                            "store_pct": percent_half_up("store_revenue", "revenue", 1)})
+
+
 def distinct_orders_by_channel(sales: DataFrame) -> DataFrame:
     """Distinct non-null orders and lines per channel."""
     return summarize(sales, ["channel"], {

@@ -137,6 +137,20 @@ FROM {CURRENT_LINES_SQL} GROUP BY order_id
 """
 
 
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and revenue by the number of units in an order."""
+    return customers.order_size_distribution(_current(spark, data_dir))
+
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""
+SELECT CASE WHEN units IS NULL THEN NULL WHEN units <= 0 THEN '0 or less' WHEN units <= 2 THEN CAST(units AS VARCHAR)
+            WHEN units <= 5 THEN '3-5' WHEN units <= 10 THEN '6-10' WHEN units <= 20 THEN '11-20'
+            WHEN units <= 100 THEN '21-100' ELSE '101 or more' END AS band,
+       count(*) AS orders, {big_sum('lines')} AS lines, coalesce({big_sum('revenue')}, 0) AS revenue
+FROM ({ORDER_TOTALS_SQL}) GROUP BY 1
+"""
+
+
 def customer_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_revenue_summary(_current(spark, data_dir))
 

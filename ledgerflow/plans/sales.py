@@ -229,6 +229,24 @@ SELECT region, revenue, {ratio_half_up('revenue * 100', 't', 2)} AS share_pct FR
 """
 
 
+def category_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category's revenue shifts between online and store sales by month."""
+    return ops.category_channel_mix(order_lines(spark, data_dir))
+
+
+CATEGORY_CHANNEL_MIX_SQL = f"""
+WITH per AS (
+  SELECT category, CAST(date_trunc('month', {ORDER_DATE}) AS DATE) AS month, coalesce({big_sum(REVENUE)}, 0) AS revenue,
+         CAST(coalesce(sum({REVENUE}) FILTER (WHERE channel = 'Online'), 0) AS BIGINT) AS online_revenue,
+         CAST(coalesce(sum({REVENUE}) FILTER (WHERE channel IN ('Store', 'In-Store')), 0) AS BIGINT) AS store_revenue
+  FROM order_lines GROUP BY 1, 2
+)
+SELECT *, {ratio_half_up('online_revenue * 100', 'revenue', 1)} AS online_pct,
+       {ratio_half_up('store_revenue * 100', 'revenue', 1)} AS store_pct
+FROM per
+"""
+
+
 def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.returns_by_category(order_lines(spark, data_dir))
 

@@ -17,6 +17,7 @@ CASES = [
     (analytics.monthly_revenue_forecast, analytics.MONTHLY_REVENUE_FORECAST_SQL),
     (analytics.revenue_anomaly_days, analytics.REVENUE_ANOMALY_DAYS_SQL),
     (analytics.order_totals, analytics.ORDER_TOTALS_SQL),
+    (analytics.order_size_distribution, analytics.ORDER_SIZE_DISTRIBUTION_SQL),
     (analytics.customer_revenue_summary, analytics.CUSTOMER_REVENUE_SUMMARY_SQL),
     (analytics.repeat_customer_rate, analytics.REPEAT_CUSTOMER_RATE_SQL),
     (analytics.product_rank_in_category, analytics.PRODUCT_RANK_IN_CATEGORY_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (sales.top_order_per_category, sales.TOP_ORDER_PER_CATEGORY_SQL, False),
     (sales.distinct_orders_by_channel, sales.DISTINCT_ORDERS_BY_CHANNEL_SQL, False),
     (sales.region_revenue_share, sales.REGION_REVENUE_SHARE_SQL, False),
+    (sales.category_channel_mix, sales.CATEGORY_CHANNEL_MIX_SQL, False),
     (sales.returns_by_category, sales.RETURNS_BY_CATEGORY_SQL, False),
     (sales.late_arrivals, sales.LATE_ARRIVALS_SQL, True),
     (sales.invalid_order_lines, sales.INVALID_ORDER_LINES_SQL, False),
