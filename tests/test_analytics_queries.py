@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from ledgerflow.operators import customers, segments
 from ledgerflow.plans import analytics
 from tests.compare import assert_same, duckdb_rows
 
@@ -104,10 +105,18 @@ def test_customer_segments_cover_every_customer(spark, sf_small):
     assert {r.segment for r in rows} <= {1, 2, 3, 4}
     _, exact = duckdb_rows(sf_small, f"""
         SELECT count(DISTINCT customer_id) FROM {analytics.CURRENT_LINES_SQL}
-        WHERE customer_id IS NOT NULL AND {analytics.ORDER_DATE} IS NOT NULL""")
+        WHERE customer_id IS NOT NULL""")
     assert len(ids) == exact[0][0]
     means = {}
     for r in rows:
         means.setdefault(r.segment, []).append(r.monetary)
     avg = [sum(v) / len(v) for _, v in sorted(means.items())]
     assert avg == sorted(avg, reverse=True)
+
+
+def test_customers_without_a_date_have_a_segment(spark):
+    lines = spark.createDataFrame([(1, 1, "2024-01-10", 100, 1), (1, 2, "2024-1-11", 50, 2), (2, 3, None, 30, 1), (3, 4, "2024-01-20", 10, 1)],
+                                  "customer_id long, order_id long, order_date string, price int, quantity int")
+    features = customers.rfm_features(lines)
+    assert {tuple(r) for r in features.collect()} == {(1, 10, 2, 200), (2, None, 1, 30), (3, 0, 1, 10)}
+    assert {r.customer_id for r in segments.kmeans_segments(features, k=2).collect()} == {1, 2, 3}
