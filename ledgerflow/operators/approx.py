@@ -1,6 +1,6 @@
 """Approximate aggregates with mergeable sketches.
 
-HyperLogLog++ distinct counts and quantile summaries are combined map-side and
+HyperLogLog distinct counts and quantile summaries are combined map-side and
 merged after the shuffle, so their cost per group is a fixed-size sketch however
 many rows or how skewed the groups are.
 """
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, keys: list, col: str, rsd: float = 0.01, out: str = "distinct") -> DataFrame:
-    """Estimated distinct non-null ``col`` values per group (relative standard
-    deviation ``rsd``; 0 for groups whose values are all null)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(out))
+def approx_distinct(df: DataFrame, keys: list, col: str, log2_size: int = 14, out: str = "distinct") -> DataFrame:
+    """Estimated distinct non-null ``col`` values per group, from sketches of
+    2 ** ``log2_size`` cells (about 0.8% standard error at 14, and practically exact
+    for small groups); 0 for groups whose values are all null."""
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, log2_size)).alias(out))
 
 
 def approx_quantiles(df: DataFrame, key: str, col: str, quantiles: dict[str, float],

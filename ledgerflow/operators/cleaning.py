@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import fresh_name, named, normalize_label, strict_date
 from ledgerflow.operators.quality import first_failure
+from ledgerflow.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -175,8 +176,9 @@ def cast_columns(df: DataFrame, types: dict[str, str], dates: dict[str, str] | N
 
 
 def prepared_rows(df: DataFrame, spec: CleaningSpec, flag: str = "_reason") -> DataFrame:
-    """Stages 1 to 4, with column ``flag`` holding the first rule each row breaks."""
-    staged = drop_empty_rows(drop_duplicates(df))
+    """Stages 1 to 4, with column ``flag`` holding the first rule each row breaks. The
+    distinct rows are computed once, for the means and for the result."""
+    staged = materialize(drop_empty_rows(drop_duplicates(df)))
     filled = fill_constants(impute_mean(staged, spec.mean_fills), spec.constant_fills)
     cleaned = clean_text(filled, spec)
     return cleaned.withColumn(flag, failed_rule(spec))
@@ -198,7 +200,7 @@ def rejected_rows(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFram
 
 
 def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFrame:
-    """Rows removed at each stage, in one lazy plan: original_rows,
+    """Rows removed at each stage, in one row: original_rows,
     duplicates_removed, empty_removed, invalid_removed, final_rows.
 
     Distinct rows are computed once with their multiplicity; each distinct row is
@@ -207,7 +209,7 @@ def cleaning_audit(df: DataFrame, spec: CleaningSpec = EMPLOYEE_SPEC) -> DataFra
     """
     cols = df.columns
     m, empty, bad = (fresh_name(cols, b) for b in ("_m", "_empty", "_bad"))
-    distinct = df.groupBy(*[named(c) for c in cols]).agg(F.count(F.lit(1)).alias(m))
+    distinct = materialize(df.groupBy(*[named(c) for c in cols]).agg(F.count(F.lit(1)).alias(m)))
     flagged = distinct.withColumn(empty, all_missing(df))
     non_empty = flagged.filter(~named(empty)).drop(m, empty)
     filled = clean_text(fill_constants(impute_mean(non_empty, spec.mean_fills), spec.constant_fills), spec)

@@ -57,7 +57,7 @@ def sales_label_variants(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     stacked = sales.select(F.expr(
         "stack(3, 'category', category, 'region', region, 'channel', channel) as (column_name, raw_value)"))
     counts = stacked.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
-    labels = F.broadcast(canonical_labels(catalog))
+    labels = canonical_labels(catalog)
     joined = counts.join(
         labels,
         (counts["column_name"] == labels["column_name"]) & (label_key(counts["raw_value"]) == labels["match_key"]),
@@ -67,13 +67,10 @@ def sales_label_variants(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def canonicalize_labels(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Replace category, region and channel by their canonical labels (null if none).
-
-    The catalog's category list is small and fixed in size, so it is broadcast.
-    """
-    cats = F.broadcast(catalog_categories(catalog)
-                       .select(label_key("label").alias("_cat_key"), F.col("label").alias("_cat"))
-                       .dropDuplicates(["_cat_key"]))
+    """Replace category, region and channel by their canonical labels (null if none)."""
+    cats = (catalog_categories(catalog)
+            .select(label_key("label").alias("_cat_key"), F.col("label").alias("_cat"))
+            .dropDuplicates(["_cat_key"]))
     joined = sales.join(cats, label_key(sales["category"]) == cats["_cat_key"], "left")
     return (joined
             .withColumn("category", F.col("_cat"))
@@ -115,13 +112,12 @@ def invalid_order_lines(sales: DataFrame) -> DataFrame:
 
 def catalog_mismatch_lines(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines whose product id is unknown, or whose category or product name differs
-    from the catalog after trimming and ignoring case. The catalog has a fixed size,
-    so it is broadcast to the scan of the order lines."""
-    cat = F.broadcast(catalog.select(
+    from the catalog after trimming and ignoring case."""
+    cat = catalog.select(
         F.col("product_id").alias("_pid"),
         label_key("category").alias("_cat_key"),
         label_key("product").alias("_prod_key"),
-    ))
+    )
     joined = sales.join(cat, sales["product_id"] == cat["_pid"], "left")
     reason = first_failure([
         ("unknown_product", F.col("_pid").isNull()),

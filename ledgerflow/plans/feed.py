@@ -12,15 +12,19 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import SALES_FEED_SCHEMA, literal_rows, read_table
+from ledgerflow.sources.tables import SALES_FEED_SCHEMA, read_table, rows_so_far
 from ledgerflow.sources.workspace import run_dir
 
 _LEDGER_SCHEMA = "file_name string, run_id string"
+_LINES_SCHEMA = ", ".join([
+    "file_name string, line_no long, line string, reason string",
+    *[f"{f.name} {f.dataType.simpleString()}" for f in SALES_FEED_SCHEMA.fields],
+    "run_id string, kind string",
+])
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +53,7 @@ class FeedLoader:
         self.ledger_dir = os.path.join(target, "_loaded_files")
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_dir)
-        except AnalysisException:
-            return literal_rows(self.spark, [], _LEDGER_SCHEMA)
+        return rows_so_far(self.spark, self.ledger_dir, "parquet", _LEDGER_SCHEMA)
 
     def load(self, lines: DataFrame) -> int:
         """Load every file of ``lines`` not yet in the ledger; returns how many.
@@ -75,24 +76,18 @@ class FeedLoader:
         pending.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.ledger_dir)
         return count
 
-    def _committed(self, kind: str, columns: list[str], empty_schema: str) -> DataFrame:
+    def _committed(self, kind: str, columns: list[str]) -> DataFrame:
         runs = self.ledger().select("run_id").distinct()
-        try:
-            rows = self.spark.read.option("basePath", self.lines_dir).parquet(self.lines_dir)
-        except AnalysisException:
-            return literal_rows(self.spark, [], empty_schema)
+        rows = rows_so_far(self.spark, self.lines_dir, "parquet", _LINES_SCHEMA)
         return rows.filter(F.col("kind") == kind).join(runs, "run_id", "left_semi").select(*columns)
 
     def sales(self) -> DataFrame:
         """Committed good rows, typed by the declared sales schema."""
-        schema = "file_name string, line_no long, " + ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in SALES_FEED_SCHEMA.fields)
-        return self._committed("good", ["file_name", "line_no", *feed.FEED_COLUMNS], schema)
+        return self._committed("good", ["file_name", "line_no", *feed.FEED_COLUMNS])
 
     def rejects(self) -> DataFrame:
         """Committed rejected lines with the first rule each breaks."""
-        return self._committed("rejected", ["file_name", "line_no", "line", "reason"],
-                               "file_name string, line_no long, line string, reason string")
+        return self._committed("rejected", ["file_name", "line_no", "line", "reason"])
 
 
 def ingest_order_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

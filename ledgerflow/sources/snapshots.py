@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators.quality import latest_per_key
-from ledgerflow.sources.tables import literal_rows
+from ledgerflow.sources.tables import literal_rows, rows_so_far
 
 _LOG_SCHEMA = "seq long, batch_id string, kind string"
 
@@ -33,11 +33,13 @@ class _Log:
         self.spark, self.root = spark, root
         self.dir = os.path.join(root, "_log")
 
-    def entries(self) -> list:
-        try:
-            return sorted(self.spark.read.schema(_LOG_SCHEMA).json(self.dir).collect(), key=lambda e: e.seq)
-        except AnalysisException:
-            return []
+    def entries(self, batch_id: str | None = None) -> list:
+        """The entries from the last base on, and that of ``batch_id`` if it has one:
+        what a reader or a merge needs, however long the log is."""
+        log = rows_so_far(self.spark, self.dir, "json", _LOG_SCHEMA)
+        last_base = log.filter("kind = 'base'").agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+        needed = log.filter((F.col("seq") >= last_base) | (F.col("batch_id") == batch_id))
+        return sorted(needed.collect(), key=lambda e: e.seq)
 
     def folder(self, seq: int) -> str:
         return os.path.join(self.root, f"snapshot={seq:08d}")
@@ -63,7 +65,7 @@ class VersionedTable:
     def update(self, change, batch_id: str) -> bool:
         """Commit ``change(current)`` as the next snapshot, where ``current`` is the
         table now (None when empty); False if ``batch_id`` was already committed."""
-        entries = self.log.entries()
+        entries = self.log.entries(batch_id)
         if batch_id in {e.batch_id for e in entries}:
             return False
         current = self.spark.read.parquet(self.log.folder(entries[-1].seq)) if entries else None
@@ -111,7 +113,7 @@ class LatestVersionTable:
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch``: per key, the row with the latest version wins; a record
         older than the one held never replaces it. False if already merged."""
-        entries = self.log.entries()
+        entries = self.log.entries(batch_id)
         if batch_id in {e.batch_id for e in entries}:
             return False
         seq = (entries[-1].seq if entries else 0) + 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,3 +112,14 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: str | T.StructT
     values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)])
               for row in rows]
     return spark.range(1).select(F.inline(F.array(*values)))
+
+
+def rows_so_far(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame:
+    """The rows appended to ``path``: none before the first write, when the path
+    doesn't exist. Any other error is raised, not taken for an empty table."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return literal_rows(spark, [], schema)

@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from ledgerflow.operators import customers, segments
+from ledgerflow.operators import approx, customers, segments
 from ledgerflow.plans import analytics
 from tests.compare import assert_same, duckdb_rows
 
@@ -120,3 +120,11 @@ def test_customers_without_a_date_have_a_segment(spark):
     features = customers.rfm_features(lines)
     assert {tuple(r) for r in features.collect()} == {(1, 10, 2, 200), (2, None, 1, 30), (3, 0, 1, 10)}
     assert {r.customer_id for r in segments.kmeans_segments(features, k=2).collect()} == {1, 2, 3}
+
+
+def test_approximate_counts_of_small_groups_are_exact(spark):
+    rows = spark.range(2000 * 19).selectExpr("id % 2000 AS k", "id * 7919 AS v")
+    found = approx.approx_distinct(rows, ["k"], "v")
+    assert found.filter("distinct = 19").count() == 2000
+    nulls = spark.range(3).selectExpr("1 AS k", "CAST(NULL AS BIGINT) AS v")
+    assert approx.approx_distinct(nulls, ["k"], "v").first()["distinct"] == 0

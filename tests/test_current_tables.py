@@ -7,9 +7,11 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import current, sales
+from ledgerflow.sources.tables import literal_rows, rows_so_far
 from tests.compare import assert_same
 
 CASES = [
@@ -69,3 +71,18 @@ def test_written_splits_cover_their_input(spark, request, which):
     bad = current.quarantine_order_lines(spark, data_dir, out).count()
     good = current.written_part(spark, out, "valid").count()
     assert bad + good == sales.order_lines(spark, data_dir).count()
+
+
+def test_merges_read_a_bounded_part_of_the_log(spark):
+    table = current.LatestVersionTable(spark, tempfile.mkdtemp(prefix="log-"), ["k"], "v", compact_every=3)
+    for i in range(10):
+        assert table.merge(literal_rows(spark, [(i % 4, i)], "k int, v int"), f"b{i}")
+        assert len(table.log.entries()) <= 3
+    assert not table.merge(literal_rows(spark, [(0, 99)], "k int, v int"), "b0")
+    assert sorted(map(tuple, table.read().collect())) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+
+
+def test_only_a_missing_path_reads_as_an_empty_table(spark, tmp_path):
+    assert rows_so_far(spark, str(tmp_path / "none"), "parquet", "a int").count() == 0
+    with pytest.raises(AnalysisException):
+        rows_so_far(spark, str(tmp_path), "parquet", "a int, a int")
