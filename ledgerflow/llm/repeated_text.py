@@ -46,6 +46,9 @@ TRANSFORM_BYTES = 1 << 22
 #: Bytes of a text whose anchors are worked out at once.
 PIECE = 1 << 21
 
+#: Entries of lists that are broadcast, each of at most 50 bytes.
+MOST_LISTED = 4_000_000
+
 #: Separates blocks. It never occurs in UTF-8.
 END = 0xFF
 
@@ -153,8 +156,11 @@ def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
 
 def _with_lists(texts: DataFrame, lists: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """``texts`` with the list of each, whose size its length bounds."""
-    return texts.join(broadcast_if_small(stored(lists, "repeated_text"), 300_000), keys, how)
+    """``texts`` with the list of each, the last column of ``lists``. The lists are
+    broadcast if they have at most MOST_LISTED entries in all."""
+    lists = stored(lists, "repeated_text")
+    entries = lists.agg(F.sum(F.size(lists.columns[-1]))).first()[0] or 0
+    return texts.join(broadcast_if_small(lists, 300_000) if entries <= MOST_LISTED else lists, keys, how)
 
 
 def _spans(starts: DataFrame, length: int) -> DataFrame:
