@@ -4,9 +4,11 @@ nulls, empty and repeated rows, and columns whose names the operators use inside
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -137,11 +139,32 @@ def test_lm_scores_prefer_the_target(spark, docs, empty):
     good = [(i, "alpha beta gamma delta " * 5) for i in range(20)]
     rest = [(i, "omega psi chi phi " * 5) for i in range(20, 60)]
     corpus = spark.createDataFrame(good + rest + [(None, None)], "doc_id long, text string")
-    models = lm_scoring.learn_models(lm_scoring.with_target(corpus, spark.createDataFrame(good, "doc_id long, text string")))
-    scored = {r["doc_id"]: r["lm"] for r in lm_scoring.score_texts(corpus, models).collect()}
+    learned = lm_scoring.with_target(corpus, spark.createDataFrame(good, "doc_id long, text string"))
+    scored = {r["doc_id"]: r["lm"] for r in lm_scoring.score_texts(corpus, learned).collect()}
     assert min(scored[i]["score"] for i in range(20)) > 0 > max(scored[i]["score"] for i in range(20, 60))
     assert tuple(scored[None]) == (0, 0.0, 0.0, 0.0)
-    assert lm_scoring.score_texts(docs, models).count() == docs.count() and lm_scoring.score_texts(empty, models).count() == 0
+    assert lm_scoring.score_texts(docs, learned).count() == docs.count() and lm_scoring.score_texts(empty, learned).count() == 0
+
+
+def test_lm_counts_keep_all_words_apart(spark):
+    pick = random.Random(5)
+    texts = [[f"w{pick.randrange(40_000)}" for _ in range(200)] for _ in range(400)]
+    n = [Counter(), Counter()]
+    for i, text in enumerate(texts):
+        for k in range(1 + (i % 4 == 0)):
+            n[k].update([*text, *((w,) for w in ["", *text[:-1]]), *zip(["", *text[:-1]], text)])
+    vocabulary = len({w for text in texts for w in text})
+
+    def loss(text: list[str], k: int) -> float:
+        total = sum(v for w, v in n[k].items() if isinstance(w, str))
+        single = [(n[k][w] + 0.1) / (total + 0.1 * (vocabulary + 1)) for w in text]
+        return -sum(math.log(0.6 * (n[k][b, w] + s) / (n[k][b,] + 1) + 0.4 * s) for b, w, s in zip(["", *text[:-1]], text, single)) / len(text)
+
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    learned = lm_scoring.with_target(docs, docs.where("doc_id % 4 = 0"))
+    for row in lm_scoring.with_losses(learned).where("doc_id < 40").collect():
+        expected = [loss(texts[row["doc_id"]], k) for k in (0, 1)]
+        assert [row["lm"]["background_loss"], row["lm"]["target_loss"]] == pytest.approx(expected, rel=1e-9)
 
 
 def test_benchmark_templates(spark, docs, empty):
