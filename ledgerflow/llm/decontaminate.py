@@ -6,11 +6,15 @@ A match counts if the replaced values agree in one respect: wherever the benchma
 item repeats a value, the document repeats the value that stands in its place.
 This finds verbatim copies and questions with other numbers or names alike.
 
+Templates are too vague for items that are short or consist mostly of numbers. So
+items are also looked for word for word, as a whole, however short they are.
+
 A name is a capitalised word that doesn't start a sentence.
 
 Defined cases: null and empty texts match nothing. Items with fewer words than a
-window match nothing, nor do windows that consist mostly of placeholders. Repeated
-rows are reported, or dropped, alike. Without benchmark items all documents stay.
+window match only word for word, as do windows that consist mostly of placeholders.
+Letter case and punctuation don't count. Repeated rows are reported, or dropped,
+alike. Without benchmark items all documents stay.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ from ledgerflow.sources.workspace import materialize
 WINDOW = 8
 PLAIN_WORDS = 4
 
-#: Words of an item (all, where it has fewer) that a document must have in a row
-#: of matching windows.
+#: Words of an item that a document must have in a row of matching windows. Where an
+#: item has fewer windows that aren't mostly placeholders, all of those must match.
 LEAST_WORDS = 13
 
 NAME = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;]\s\p{Lu})[\p{L}\p{M}]*+"
@@ -76,8 +80,45 @@ def _slotted(rows: DataFrame, text: str) -> DataFrame:
         return F.struct(at.alias("at"), F.xxhash64(_window(F.col("words"), at)).alias("hash"), slots.alias("slots"))
 
     kept = [c for c in rows.columns if c != text]
-    windows = marked.select(*kept, F.size("words").alias("n_words"), F.explode(F.transform(_starts(F.col("words")), window)).alias("window"))
-    return windows.select(*kept, "n_words", "window.*").where(F.size("slots") <= WINDOW - PLAIN_WORDS)
+    windows = marked.select(*kept, F.explode(F.transform(_starts(F.col("words")), window)).alias("window"))
+    return windows.select(*kept, "window.*").where(F.size("slots") <= WINDOW - PLAIN_WORDS)
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows of all items, with ``n_windows``, how many the item has. An item's first word looks like a name where the item
+    is quoted within a sentence, so the first window is there in both forms."""
+    keyed = benchmark.withColumn("text_key", F.xxhash64("text"))
+    quoted = keyed.withColumn("text", F.concat(F.lit(", "), F.ltrim("text")))
+    windows = materialize(_slotted(keyed, "text").unionByName(_slotted(quoted, "text").where("at = 1")).distinct())
+    return windows.join(windows.groupBy("text_key").agg(F.countDistinct("at").alias("n_windows")), "text_key").drop("text_key")
+
+
+def literal_words(text: Column) -> Column:
+    """The text's words and numbers in lower case, as they stand there."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{Nd}]+", " ")
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _literal_runs(length: Column) -> Column:
+    """Place and hash of each run of ``length`` of the ``words``."""
+    places = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at, length)).alias("hash")))
+
+
+def _held_whole(texts: DataFrame, benchmark: DataFrame, most: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``item_id`` and the item's template ``words`` for the
+    items that a text holds word for word. Items of up to ``most`` words are one run;
+    of a longer one, all runs of ``most`` words must follow each other."""
+    items = benchmark.select("item_id", F.size(template_words(F.col("text"))).alias("n_words"), literal_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    sized = items.withColumn("length", F.least(F.size("words"), F.lit(most)))
+    runs = materialize(sized.select("item_id", "n_words", "length", (F.size("words") - F.col("length") + 1).alias("n_runs"), F.explode(_literal_runs(F.col("length"))).alias("run"))
+                       .select("item_id", "n_words", "length", "n_runs", F.col("run.at").alias("item_at"), "run.hash"))
+    lengths = [row["length"] for row in runs.select("length").distinct().collect()] or [most]
+    words = texts.select("doc_id", "text_hash", literal_words(F.col("text")).alias("words"))
+    own = words.select("doc_id", "text_hash", F.explode(F.concat(*(_literal_runs(F.lit(n)) for n in lengths))).alias("run")).select("doc_id", "text_hash", "run.*")
+    shift = F.when(F.col("n_runs") > 1, F.col("at") - F.col("item_at"))
+    met = own.join(broadcast_if_small(runs, 2_000_000), "hash").groupBy("doc_id", "text_hash", "item_id", "n_words", "n_runs", shift.alias("shift"))
+    return met.agg(F.collect_set("item_at").alias("met")).where(F.size("met") == F.col("n_runs")).select("doc_id", "text_hash", "item_id", F.col("n_words").alias("words"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -85,7 +126,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     """A row for each document and benchmark item found in it: ``doc_id``,
     ``text_hash``, ``item_id``, the number of matching ``words`` and whether all
     values are ``verbatim``."""
-    items = materialize(_slotted(benchmark.select("item_id", "text").distinct(), "text"))
+    benchmark = benchmark.select("item_id", "text").distinct()
+    items = materialize(_item_windows(benchmark))
     known = broadcast_if_small(items.select("hash").distinct(), 2_000_000)
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     keyed = texts.withColumn("text_hash", F.xxhash64("text"))
@@ -96,16 +138,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
 
     windows = _slotted(found, "text").select("doc_id", "text_hash", "at", "hash", F.col("slots").alias("own"))
     pairs = windows.join(items, "hash").select(
-        "doc_id", "text_hash", "item_id", (windows["at"] - items["at"]).alias("shift"), items["at"].alias("item_at"), "n_words",
+        "doc_id", "text_hash", "item_id", (windows["at"] - items["at"]).alias("shift"), items["at"].alias("item_at"), items["n_windows"],
         F.zip_with("slots", "own", lambda a, b: F.struct(a["value"].alias("item"), b["value"].alias("own"))).alias("values"))
     runs = pairs.groupBy("doc_id", "text_hash", "item_id", "shift").agg(
-        F.first("n_words").alias("n_words"), F.countDistinct("item_at").alias("windows"),
+        F.min("n_windows").alias("n_windows"), F.countDistinct("item_at").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
-    long_enough = F.col("windows") + (WINDOW - 1) >= F.least(F.col("n_words"), F.lit(least_words))
-    return runs.where(consistent & long_enough).groupBy("doc_id", "text_hash", "item_id").agg(
-        F.max(F.col("windows") + (WINDOW - 1)).alias("words"),
-        F.bool_or(F.forall("values", lambda v: v["item"] == v["own"])).alias("verbatim"))
+    long_enough = F.col("windows") >= F.least(F.col("n_windows"), F.lit(least_words - (WINDOW - 1)))
+    alike = runs.where(consistent & long_enough).select(
+        "doc_id", "text_hash", "item_id", (F.col("windows") + (WINDOW - 1)).alias("words"),
+        F.forall("values", lambda v: v["item"] == v["own"]).alias("verbatim"))
+    whole = _held_whole(keyed, benchmark, least_words).withColumn("verbatim", F.lit(True))
+    return alike.unionByName(whole).groupBy("doc_id", "text_hash", "item_id").agg(F.max("words").alias("words"), F.bool_or("verbatim").alias("verbatim"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

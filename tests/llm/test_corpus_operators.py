@@ -184,6 +184,16 @@ def test_benchmark_templates(spark, docs, empty):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_short_and_numeric_benchmark_items(spark):
+    # Questions made up for the test.
+    items = [(1, "What is the capital of France?"), (2, "Add 12 km, 7 kg, 30 cm and 5 m."),
+             (3, "Order these numbers: 4 18 2 77 31 9 56 23 8 61 40 15 by their size."), (4, "Tom buys 12 red apples and eats two of them")]
+    asked = [(i, f"They were asked: {text} Nobody knew.") for i, text in items]
+    asked += [(5, "Later on Tim buys 15 red apples and eats two of them"), (6, "Add 13 km, 8 kg, 31 cm and 6 m."), (7, "The capital of France is what?")]
+    found = decontaminate.contaminated(spark.createDataFrame(asked, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()} == {*((i, i, True) for i in range(1, 5)), (5, 4, False)}
+
+
 def token_set(text: str | None) -> frozenset:
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
