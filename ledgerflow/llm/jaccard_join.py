@@ -56,10 +56,11 @@ TOKEN_BITS = 43
 
 def runs_needed(threshold: float, recall: float, levels: int = LEVELS) -> int:
     """Runs after which a pair at the threshold has met with probability ``recall``
-    even if all its buckets are split to the last level."""
-    meet, shared = 1.0, 2 / (1 + threshold)
+    even if all its buckets are split to the last level. The pair follows one shared
+    token per node on average where one set holds the other, and more otherwise."""
+    meet = 1.0
     for _ in range(levels):
-        meet = 1 - math.exp(-shared * meet)
+        meet = 1 - math.exp(-meet)
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 

@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import (decontaminate, exact_dedup, jaccard_join, language_id, lm_scoring, repeated_text, source_mix,
@@ -223,6 +224,17 @@ def test_similarity_links(spark, docs, empty, rows, bucket):
     assert jaccard_join.drop_similar(empty).count() == 0
 
 
+def test_runs_suffice_where_one_set_holds_the_other():
+    pairs, runs = 10_000, jaccard_join.runs_needed(0.8, 0.995)
+    tokens = np.random.default_rng(3).integers(0, 1 << 43, (pairs, 100), dtype=np.uint64)
+    both = np.concatenate((tokens, tokens[:, :80]), axis=1).reshape(-1)
+    own, keys = jaccard_join.chosen_paths(both, np.tile([100, 80], pairs), runs, 0.8)
+    last = keys[:, -1] != 0
+    own, keys = own[last], keys[last, -1]
+    _, at = np.intersect1d(keys[own % 2 == 0], keys[own % 2 == 1], return_indices=True)[:2]
+    assert len(np.unique(own[own % 2 == 0][at] // 2)) >= 0.995 * pairs
+
+
 def without_repeats(rows: list[tuple], length: int) -> dict:
     seen: set[bytes] = set()
     out = {}
