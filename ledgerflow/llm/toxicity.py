@@ -17,15 +17,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import in_fold, simple_bytes, simple_text, text_slices
+from ledgerflow.llm.common import in_fold, mix64, simple_bytes, simple_text, stored, text_slices
 from ledgerflow.sources.tables import read_table
 
-#: Bytes per n-gram, a space at a word's edge included. At most 8.
-SIZES = (4, 6, 8)
+#: Characters per n-gram, a space at a word's edge included.
+SIZES = (5, 7, 9)
+
+#: Bytes of text cut into n-grams at a time, which take about 100 times the memory.
+SLICE_BYTES = 1 << 18
 
 #: Cells into which n-grams are hashed.
 CELLS_LOG2 = 20
@@ -38,26 +42,27 @@ FEATURES = 4096
 MOST_LABELS = 500_000
 
 
-def text_features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def text_features(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text numbers and cells of the n-grams in each text, without repeats. With
     ``wanted``, only of the cells for which it isn't 0."""
-    n = len(data)
-    wide = np.concatenate((data, np.full(8, 32, np.uint8))).astype(np.uint64)
-    for step in (1, 2, 4):
-        wide[:-step] |= wide[step:] << np.uint64(8 * step)
-    space = np.where(data == 32, np.arange(n), n)
+    data, offsets = simple_bytes(column)
+    offsets = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))[offsets]
+    letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    n = len(letters)
+    space = np.where(letters == 32, np.arange(n), n)
     next_space = np.minimum.accumulate(np.append(space[1:], n)[::-1])[::-1]
     room = next_space - np.arange(n)
-    found = []
-    for size in SIZES:
+    gram, found = np.zeros(n, np.uint64), []
+    for size in range(1, max(SIZES) + 1):
+        gram[:n - size + 1] = gram[:n - size + 1] * np.uint64(0x9E3779B97F4A7C15) + letters[size - 1:]
+        if size not in SIZES:
+            continue
         at = np.flatnonzero(room >= size - 1)
-        gram = wide[at] & np.uint64((1 << 8 * size) - 1)
-        cell = ((gram ^ gram >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15 + 2 * size)) >> np.uint64(64 - CELLS_LOG2)
+        cell = (mix64(gram[at] + np.uint64(size)) >> np.uint64(64 - CELLS_LOG2)).astype(np.int64)
         if wanted is not None:
             keep = np.flatnonzero(wanted[cell])
             at, cell = at[keep], cell[keep]
-        text = np.searchsorted(offsets, at, side="right") - 1
-        found.append(text << CELLS_LOG2 | cell.astype(np.int64))
+        found.append((np.searchsorted(offsets, at, side="right") - 1) << CELLS_LOG2 | cell)
     both = np.unique(np.concatenate(found))
     return both >> CELLS_LOG2, both & ((1 << CELLS_LOG2) - 1)
 
@@ -67,8 +72,8 @@ def _class_counts(texts: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros((2, 1 << CELLS_LOG2), np.int64)
-        for part in text_slices(batches, "text"):
-            text, cell = text_features(*simple_bytes(part.column("text")))
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            text, cell = text_features(part.column("text"))
             toxic = part.column("toxic").to_numpy(zero_copy_only=False)[text]
             for k in (0, 1):
                 n[k] += np.bincount(cell[toxic == k], minlength=n.shape[1])
@@ -101,17 +106,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_L
     wanted[cells] = True
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            text, cell = text_features(*simple_bytes(part.column("text")), wanted)
+        for part in text_slices(batches, "text", SLICE_BYTES):
+            text, cell = text_features(part.column("text"), wanted)
             bounds = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.searchsorted(cells, cell).astype(np.int32)))],
-                ["label", "present"])
-
-    vector = F.udf(lambda present: Vectors.sparse(len(ratios), present, ratios[present]), VectorUDT())
-    rows = texts.mapInArrow(featured, "label int, present array<int>").select("label", vector("present").alias("features")).persist()
-    fitted = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(rows)
-    rows.unpersist()
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(pa.array(bounds), pa.array(cell.astype(np.int32)))],
+                                             ["label", "cells"])
+
+    rows = stored(texts.mapInArrow(featured, "label int, cells array<int>"), "toxicity_features")
+    present = CountVectorizerModel.from_vocabulary([str(c) for c in cells], "cells", "present")
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features")
+    counted = present.transform(rows.withColumn("cells", F.col("cells").cast("array<string>")))
+    fitted = LogisticRegression(regParam=1e-3, maxIter=40, standardization=False).fit(scaled.transform(counted))
     return {"cells": cells, "weights": fitted.coefficients.toArray() * ratios, "constant": float(fitted.intercept), "share": n[1] / total}
 
 
@@ -127,8 +132,8 @@ def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFram
         weights = np.zeros(1 << CELLS_LOG2, np.float32)
         weights[model["cells"]] = model["weights"]
         sums = [np.zeros(0)]
-        for part in text_slices(iter([pa.record_batch([column], ["text"])]), "text"):
-            own, cell = text_features(*simple_bytes(part.column(0)), weights)
+        for part in text_slices(iter([pa.record_batch([column], ["text"])]), "text", SLICE_BYTES):
+            own, cell = text_features(part.column(0), weights)
             sums.append(np.bincount(own, weights=weights[cell], minlength=part.num_rows))
         return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model["constant"], -500, 500))))
 
