@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import analytics, building_blocks, current, dashboard, employees, feed, reports, sales
+from ledgerflow.plans import analytics, building_blocks, current, dashboard, employees, feed, reports, sales, unified
 
-PLAN_MODULES = (sales, employees, dashboard, analytics, feed, current, reports, building_blocks)
+PLAN_MODULES = (sales, employees, dashboard, analytics, feed, current, reports, building_blocks, unified)
 
 
 def jobs() -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import revenue, strict_date
-from ledgerflow.operators import approx, customers, ranking, segments, timeseries
+from ledgerflow.operators import approx, baskets, customers, ranking, segments, timeseries
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE, big_sum, ratio_half_up
 from ledgerflow.sources.tables import read_table
@@ -264,3 +264,35 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = 4, out_dir: s
     features.write.mode("overwrite").parquet(os.path.join(out, "features"))
     features = spark.read.parquet(os.path.join(out, "features"))
     return segments.kmeans_segments(features, k)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, for recommendations and bundles."""
+    return baskets.bought_together(_lines(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+orders AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_both, a.n AS orders_a, b.n AS orders_b,
+       {ratio_half_up('orders_both * (SELECT count(DISTINCT order_id) FROM held)', '(a.n * b.n)', 4)} AS lift
+FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers won in a month order again in each later month."""
+    return customers.cohort_retention(_lines(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', {ORDER_DATE}) AS month FROM order_lines
+                WHERE customer_id IS NOT NULL AND {ORDER_DATE} IS NOT NULL),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM cohorts GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since, n AS cohort_size,
+       count(*) AS active_customers, {ratio_half_up('count(*)', 'n', 4)} AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, n
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.columns import mean_half_up
 from ledgerflow.operators import cleaning as ops
+from ledgerflow.operators.history import dated_versions
 from ledgerflow.operators.quality import latest_per_key
 from ledgerflow.plans.sql_parts import ratio_half_up, strict_date
 from ledgerflow.sources.csv_io import read_csv, write_csv
@@ -286,6 +287,31 @@ QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY extract_ts DESC NULLS LA
 """
 
 
+def employee_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated history of every employee's record, to see when salary,
+    department or other details changed; return the written table."""
+    out = out_dir or run_dir(spark, "employee_history")
+    dated_versions(employee_records(spark, data_dir), "emp_id", "extract_ts").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+EMPLOYEE_HISTORY_SQL = """
+WITH once AS (
+  SELECT * FROM employee_records WHERE emp_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY emp_id, extract_ts ORDER BY name DESC NULLS LAST, age DESC NULLS LAST,
+      gender DESC NULLS LAST, salary DESC NULLS LAST, department DESC NULLS LAST, join_date DESC NULLS LAST) = 1
+),
+marked AS (
+  SELECT *, lag({'a': name, 'b': age, 'c': gender, 'd': salary, 'e': department, 'f': join_date}) OVER w
+         IS DISTINCT FROM {'a': name, 'b': age, 'c': gender, 'd': salary, 'e': department, 'f': join_date} AS starts
+  FROM once WINDOW w AS (PARTITION BY emp_id ORDER BY extract_ts NULLS FIRST)
+)
+SELECT emp_id, name, age, gender, salary, department, join_date, extract_ts AS valid_from,
+       lead(extract_ts) OVER (PARTITION BY emp_id ORDER BY extract_ts NULLS FIRST) AS valid_to
+FROM marked WHERE starts
+"""
+
+
 def clean_current_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning stages applied to each employee's latest record only."""
     master = employee_master(employee_records(spark, data_dir))

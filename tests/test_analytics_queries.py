@@ -24,6 +24,8 @@ CASES = [
     (analytics.product_rank_in_category, analytics.PRODUCT_RANK_IN_CATEGORY_SQL),
     (analytics.top3_products_per_category, analytics.TOP3_PRODUCTS_PER_CATEGORY_SQL),
     (analytics.pareto_products, analytics.PARETO_PRODUCTS_SQL),
+    (analytics.products_bought_together, analytics.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (analytics.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (employees.department_headcount, employees.DEPARTMENT_HEADCOUNT_SQL),
     (employees.upsert_employee_master, employees.UPSERT_EMPLOYEE_MASTER_SQL),
     (employees.clean_current_employees, employees.CLEAN_CURRENT_EMPLOYEES_SQL),
+    (employees.employee_history, employees.EMPLOYEE_HISTORY_SQL),
 ]
 
 
