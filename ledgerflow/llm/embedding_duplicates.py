@@ -7,13 +7,14 @@ squared distances between a vector and the codes of a list are sums of table loo
 pairs that may be near by them are compared exactly, by cosine in double precision.
 
 The lookups miss no pair: a code's distance from its own vector is stored and added to
-the limit (triangle inequality). Only probing can. A vector visits a list if the plane
-midway between that list's centre and its own is near enough, which it is for all but a
-small share of the pairs at the threshold, whichever way their difference points. As a
-pair of lists meets in the one with the higher number, no pair is found twice.
+the limit (triangle inequality). Only probing can. The vectors of a pair in two lists are
+on two sides of the plane midway between the lists' centres, so one of them is at most
+half their distance from it. A vector visits all lists whose plane is that near, or as
+near as all but few directions of the pair's difference need. If both visit, the pair
+counts in the list with the higher number.
 
-Equal vectors are one vector with several copies from the start. Lists of any size are
-compared in blocks, so a hot list is spread over many tasks.
+Equal vectors are one vector with several copies from the start. Large lists are compared
+in blocks, so a hot list is spread over many tasks.
 
 Defined cases: vectors that are null, empty or zero, or hold null or non-finite components,
 link with nothing, nor do vectors of different lengths with each other. Repeated rows link
@@ -38,7 +39,7 @@ from ledgerflow.sources.workspace import materialize
 THRESHOLD = 0.9
 
 #: Vectors per inverted list, about, and the most lists.
-LIST_SIZE = 4000
+LIST_SIZE = 500
 MOST_LISTS = 4096
 
 #: Vectors, and bytes of them, on which the quantisers are fitted. Every vector is indexed.
@@ -51,8 +52,10 @@ SUBSPACES = 8
 #: across the plane between two lists before the pair is missed.
 PROBE_DEVIATIONS = 3.0
 
-#: Vectors in a block of a list, and how many of them look up distances at a time.
+#: Vectors of a list in a block, vectors that are compared with them in one task, and how
+#: many of these look up distances at a time.
 BLOCK = 2048
+QUERIES = 16384
 ROWS = 256
 
 
@@ -98,12 +101,12 @@ class Quantiser:
 
     def visited(self, x: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The home list of each vector, and the vectors' numbers and the lists of all
-        visits: to lists of a higher number whose plane is within ``reach``."""
+        visits: to the other lists whose plane is within ``reach``."""
         to = distances(x, self.lists)
         home = to.argmin(axis=1)
         across = to - to[np.arange(len(x)), home][:, None] <= 2 * reach * self.between[home]
-        row, other = np.nonzero(across & (np.arange(len(self.lists)) > home[:, None]))
-        return home, row, other
+        across[np.arange(len(x)), home] = False
+        return home, *np.nonzero(across)
 
     def lookups(self, x: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances of the rows of ``x`` from what the codes of a list stand for."""
@@ -137,61 +140,64 @@ def _links(sets: DataFrame, dimension: int, n: int, threshold: float, list_size:
     lists = max(1, min(MOST_LISTS, n // list_size, sample.num_rows // 16))
     shared = spark.sparkContext.broadcast(Quantiser(units(sample.column("vector").combine_chunks(), np.float32), lists))
     far = float(np.sqrt(2 - 2 * threshold))
-    reach = far * min(1.0, PROBE_DEVIATIONS / np.sqrt(dimension))
+    reach = far / 2 * min(1.0, PROBE_DEVIATIONS / np.sqrt(dimension))
     kind = sets.schema["vector"].dataType.simpleString()
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiser = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
+            for part in (batch.slice(at, 2048) for at in range(0, batch.num_rows, 2048)):
                 x = units(part.column("vector"), np.float32)
                 home, row, other = quantiser.visited(x, reach)
                 codes, error = quantiser.encoded(x, home)
-                rows = np.concatenate((np.arange(len(x)), row))
-                taken = part.take(pa.array(rows))
+                bounds = np.searchsorted(row, np.arange(len(x) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(np.concatenate((home, other)).astype(np.int32)), pa.array(np.arange(len(rows)) < len(x)),
-                     pa.array([c.tobytes() for c in codes[rows]], pa.binary()), pa.array(error[rows])],
-                    [*taken.schema.names, "list", "home", "codes", "error"])
-
-    spread = stored(sets.select("set_id", "copies", "vector").mapInArrow(
-        dealt, f"set_id long, copies long, vector {kind}, list int, home boolean, codes binary, error float"), "vector_lists")
-    blocks = spread.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id", F.lit(7)), F.col("blocks")).cast("int")
-    met = (spread.join(F.broadcast(blocks), "list").withColumn("block", block)
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+                    [*part.columns, pa.array(home.astype(np.int32)), pa.ListArray.from_arrays(pa.array(bounds), pa.array(other.astype(np.int32))),
+                     pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error)],
+                    [*part.schema.names, "home", "visits", "codes", "error"])
+
+    placed = stored(sets.select("set_id", "copies", "vector").mapInArrow(
+        assigned, f"set_id long, copies long, vector {kind}, home int, visits array<int>, codes binary, error float"), "vector_lists")
+    everywhere = F.explode(F.concat(F.array("home"), "visits")).alias("list")
+    own = F.count_if(F.col("list") == F.col("home"))
+    sizes = placed.select("home", everywhere).groupBy("list").agg(F.ceil(own / BLOCK).alias("blocks"), F.ceil(F.count("*") / QUERIES).alias("rounds"))
+    spread = placed.select("*", everywhere).join(F.broadcast(sizes), "list").where("blocks > 0")
+    spread = spread.withColumns({"own_block": F.pmod(F.xxhash64("set_id", F.lit(7)), "blocks"), "own_round": F.pmod(F.xxhash64("set_id", F.lit(8)), "rounds")})
+    asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(b.alias("block"), F.col("own_round").alias("round")))
+    is_asked = F.transform(F.sequence(F.lit(0), F.col("rounds") - 1), lambda r: F.struct(F.col("own_block").alias("block"), r.alias("round")))
+    met = spread.select("*", F.inline(F.when(F.col("list") == F.col("home"), F.array_union(asks, is_asked)).otherwise(asks)))
 
     def compared(group: pa.Table) -> pa.Table:
         quantiser, group = shared.value, group.combine_chunks()
-        two_blocks = group.column("low")[0] != group.column("high")[0]
-        ids, copies, home, block = (group.column(c).to_numpy() for c in ("set_id", "copies", "home", "block"))
-        x = units(group.column("vector").combine_chunks())
-        at = np.flatnonzero(home)
+        this, block, round_ = (group.column(c)[0].as_py() for c in ("list", "block", "round"))
+        ids, copies, home, error = (group.column(c).to_numpy() for c in ("set_id", "copies", "home", "error"))
+        at = np.flatnonzero((home == this) & (group.column("own_block").to_numpy() == block))
+        asking = np.flatnonzero(group.column("own_round").to_numpy() == round_)
         codes = np.frombuffer(b"".join(group.column("codes").take(pa.array(at)).to_pylist()), np.uint8).reshape(len(at), -1)
-        limit = (far + group.column("error").to_numpy()[at] + 1e-4) ** 2
+        limit = (far + error[at] + 1e-4) ** 2
+        visits = group.column("visits").take(pa.array(at)).combine_chunks()
+        guests = np.repeat(np.arange(len(at)), visits.value_lengths().to_numpy()) << 32 | visits.flatten().to_numpy()
+        x = units(group.column("vector").combine_chunks())
         links, a, b = np.zeros(len(ids), np.int64), [], []
-        for start in range(0, len(ids) if len(at) else 0, ROWS):
-            rows = np.arange(start, min(start + ROWS, len(ids)))
-            once = ~home[rows, None] | (ids[rows, None] < ids[at])
-            if two_blocks:
-                once &= block[rows, None] != block[at]
-            near = once & (quantiser.lookups(x[rows].astype(np.float32), int(group.column("list")[0].as_py()), codes) <= limit)
+        for start in range(0, len(asking) if len(at) else 0, ROWS):
+            rows = asking[start:start + ROWS]
+            near = quantiser.lookups(x[rows].astype(np.float32), this, codes) <= limit
+            near &= (home[rows, None] != this) | (ids[rows, None] < ids[at])
             rows, near = rows[near.any(axis=1)], near[near.any(axis=1)]
             columns = np.flatnonzero(near.any(axis=0))
-            linked = near[:, columns] & (x[rows] @ x[at[columns]].T >= threshold)
-            links[rows] += linked @ copies[at[columns]]
-            links[at[columns]] += copies[rows] @ linked
-            i, j = np.nonzero(linked)
-            root = roots(len(ids), rows[i], at[columns][j])
+            i, j = np.nonzero(near[:, columns] & (x[rows] @ x[at[columns]].T >= threshold))
+            i, j = rows[i], columns[j]
+            once = (home[i] <= this) | ~np.isin(j << 32 | home[i], guests)
+            i, j = i[once], at[j[once]]
+            links += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
+            root = roots(len(ids), i, j)
             a.append(np.flatnonzero(root != np.arange(len(ids))))
             b.append(root[a[-1]])
         found = np.flatnonzero(links)
         root = roots(len(ids), np.concatenate(a), np.concatenate(b))[found] if len(found) else found
         return pa.table({"set_id": ids[found], "root": ids[root], "links": links[found]})
 
-    return met.groupBy("list", "low", "high").applyInArrow(compared, "set_id long, root long, links long")
+    return met.groupBy("list", "block", "round").applyInArrow(compared, "set_id long, root long, links long")
 
 
 def vector_classes(vectors: DataFrame, vector: str = "embedding", vec_id: str = "vec_id", threshold: float = THRESHOLD,

@@ -36,9 +36,10 @@ def by_brute_force(rows: list[tuple]) -> dict:
     return found
 
 
-@pytest.mark.parametrize("list_size,block", [(4000, 2048), (100, 64)])
+@pytest.mark.parametrize("list_size,block", [(4000, 2048), (4000, 300), (100, 64)])
 def test_links_equal_all_cosines(spark, monkeypatch, list_size, block):
     monkeypatch.setattr(embedding_duplicates, "BLOCK", block)
+    monkeypatch.setattr(embedding_duplicates, "QUERIES", 2 * block)
     rows = vectors()
     table = spark.createDataFrame([(i, v, 0, 0) for i, v in rows], "vec_id long, embedding array<float>, key int, links int").repartition(3)
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_duplicates.vector_classes(table, list_size=list_size).collect()}
