@@ -4,6 +4,11 @@ A target and a background model of word pairs are counted with one vocabulary an
 the same smoothing. A text's score is its loss per word under the background model
 minus that under the target model: the higher, the more it reads like the target.
 
+The models are matched: the background, counted over all texts, has its counts scaled
+down to the size of the target, so that smoothing weighs alike in both. And no text is
+scored by what the models know from itself: its own counts are taken away from each
+model that it was counted for. So a text scores alike whether or not it is in the target.
+
 Every word and pair is counted by itself, under a 64-bit hash. The counts stay
 spread over the cluster: texts are dealt to parts, and so are the counts. Each part
 of the texts sends its distinct words and pairs to the parts that count them, and
@@ -11,7 +16,8 @@ gets their totals back. So a frequent word is sent once by each part, not by eac
 text, and no task holds a whole model.
 
 Defined cases: a null text is an empty text; texts without words have 0 words,
-losses and score. Without target texts the target model knows every word equally.
+losses and score. Without target texts the target model knows every word equally, and
+the background isn't scaled. Copies of a text are other texts: each knows of the rest.
 """
 
 from __future__ import annotations
@@ -70,12 +76,18 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
 
 
-def losses(n: np.ndarray, n_words: int, vocabulary: int, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Negative log-probability of each word under the model with the counts ``n``, in
-    which the word, the one before it and the pair have the given places. All words
-    that the models don't know share one place in the vocabulary."""
-    single = (n[word] + 0.1) / (n_words + 0.1 * (vocabulary + 1))
-    return -np.log(PAIR_SHARE * (n[pair] + single) / (n[before] + 1) + (1 - PAIR_SHARE) * single)
+def own_counts(own: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each word of the texts ``own``, how often its text has the key at ``place``."""
+    _, at, times = np.unique(own << 32 | place, return_inverse=True, return_counts=True)
+    return times[at]
+
+
+def losses(n_words: np.ndarray, vocabulary: int, scale: float, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Negative log-probability of each word under a model of ``n_words`` words that has
+    counted the word, the one before it and the pair so often. All words that the models
+    don't know share one place in the vocabulary."""
+    single = (scale * word + 0.1) / (scale * n_words + 0.1 * (vocabulary + 1))
+    return -np.log(PAIR_SHARE * (scale * pair + single) / (scale * before + 1) + (1 - PAIR_SHARE) * single)
 
 
 def with_losses(texts: DataFrame) -> DataFrame:
@@ -130,9 +142,14 @@ def with_losses(texts: DataFrame) -> DataFrame:
         vocabulary, *n_words = np.sum(counts.column("totals").to_pylist(), axis=0).tolist()
         sizes = counts.column("n_keys").to_pylist()
         n = np.bincount(own, minlength=part.num_rows)
-        background, target = (
-            np.bincount(own, losses(np.concatenate([unpacked(c, k) for c, k in zip(counts.column(name).to_pylist(), sizes)]), total, vocabulary, *places),
-                        minlength=part.num_rows) / np.maximum(1, n) for name, total in zip(("background", "target"), n_words))
+        mine, of_models = [own_counts(own, at) for at in places], []
+        for k, name in enumerate(("background", "target")):
+            times = np.concatenate([unpacked(c, k) for c, k in zip(counts.column(name).to_pylist(), sizes)]).astype(np.int64)
+            learned = (part.column("target").fill_null(-1).to_numpy() >= k)[own]
+            scale = n_words[1] / n_words[0] if k == 0 < n_words[1] else 1.0
+            loss = losses(n_words[k] - learned * n[own], vocabulary, scale, *(times[at] - learned * m for at, m in zip(places, mine)))
+            of_models.append(np.bincount(own, loss, minlength=part.num_rows) / np.maximum(1, n))
+        background, target = of_models
         lm = pa.StructArray.from_arrays([pa.array(n), pa.array(background), pa.array(target), pa.array(background - target)],
                                         ["n_words", "background_loss", "target_loss", "score"])
         return part.select(kept).append_column("lm", lm)
@@ -151,7 +168,8 @@ def score_texts(docs: DataFrame, learned: DataFrame, text: str = "text") -> Data
     asked = docs.select(simple.alias("text")).distinct().select("text", F.xxhash64("text").alias("text_key"), F.lit(None).cast("int").alias("target"))
     both = learned.withColumn("text_key", F.lit(None).cast("long")).unionByName(asked, allowMissingColumns=True)
     found = with_losses(both).where("text_key is not null").select("text_key", "lm")
-    return docs.withColumn("text_key", F.xxhash64(simple)).join(found, "text_key", "left").select(*(F.col(f"`{c}`") for c in docs.columns), "lm")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(simple).alias("text_key"))
+    return rows.join(found, "text_key", "left").select("row.*", "lm")
 
 
 def with_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_L
 
 
 def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1, higher where the text is likelier toxic."""
+    """``docs`` with a ``score`` from 0 to 1, higher where the text is likelier toxic. It
+    replaces a column of that name."""
     if model["constant"] is None:
         return docs.withColumn("score", F.lit(float(model["share"])))
     shared = docs.sparkSession.sparkContext.broadcast(model)

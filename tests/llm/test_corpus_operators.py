@@ -156,18 +156,35 @@ def test_lm_counts_keep_all_words_apart(spark):
             n[k].update([*text, *((w,) for w in ["", *text[:-1]]), *zip(["", *text[:-1]], text)])
     vocabulary = len({w for text in texts for w in text})
 
-    def loss(text: list[str], k: int) -> float:
-        total = sum(v for w, v in n[k].items() if isinstance(w, str))
-        single = [(n[k][w] + 0.1) / (total + 0.1 * (vocabulary + 1)) for w in text]
-        return -sum(math.log(0.6 * (n[k][b, w] + s) / (n[k][b,] + 1) + 0.4 * s) for b, w, s in zip(["", *text[:-1]], text, single)) / len(text)
+    words = [sum(v for w, v in n[k].items() if isinstance(w, str)) for k in (0, 1)]
+
+    def loss(i: int, k: int) -> float:
+        text, total, scale = texts[i], words[k], words[1] / words[0] if k == 0 else 1
+        others = n[k].copy()
+        if k == 0 or i % 4 == 0:
+            others.subtract([*text, *((w,) for w in ["", *text[:-1]]), *zip(["", *text[:-1]], text)])
+            total -= len(text)
+        single = [(scale * others[w] + 0.1) / (scale * total + 0.1 * (vocabulary + 1)) for w in text]
+        return -sum(math.log(0.6 * (scale * others[b, w] + s) / (scale * others[b,] + 1) + 0.4 * s) for b, w, s in zip(["", *text[:-1]], text, single)) / len(text)
 
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     learned = lm_scoring.with_target(docs, docs.where("doc_id % 4 = 0"))
     for row in lm_scoring.with_losses(learned).where("doc_id < 40").collect():
-        expected = [loss(texts[row["doc_id"]], k) for k in (0, 1)]
+        expected = [loss(row["doc_id"], k) for k in (0, 1)]
         assert [row["lm"]["background_loss"], row["lm"]["target_loss"]] == pytest.approx(expected, rel=1e-9)
 
 
+def test_lm_scores_do_not_tell_who_was_learned_from(spark):
+    pick = random.Random(2)
+    good, rest = ([prose(seed, 1) for seed in range(start, start + 800)] for start in (0, 400))
+    docs = spark.createDataFrame([(i, " ".join(pick.choices(good if i % 2 else rest, k=150))) for i in range(800)], "doc_id long, text string")
+    learned = lm_scoring.with_target(docs, docs.where("doc_id % 4 = 1"))
+    scores = {r["doc_id"]: r["lm"]["score"] for r in lm_scoring.with_losses(learned).collect()}
+    inside, outside, others = (np.array([s for i, s in scores.items() if i % 4 in k]) for k in ((1,), (3,), (0, 2)))
+    assert abs(inside.mean() - outside.mean()) < 0.1 * (outside.mean() - others.mean())
+    assert (outside[:, None] > others).mean() > 0.95
+
+
 def test_benchmark_templates(spark, docs, empty):
     # Questions made up for the test.
     question = "So Tom has 12 apples and buys 7 more from Anna at 3 dollars each. How many apples does Tom have after that?"
