@@ -9,12 +9,13 @@ This finds verbatim copies and questions with other numbers or names alike.
 Templates are too vague for items that are short or consist mostly of numbers. So
 items are also looked for word for word, as a whole, however short they are.
 
-A name is a capitalised word that doesn't start a sentence.
+A name is any capitalised word, as the first word of a sentence may be one too.
 
 Defined cases: null and empty texts match nothing. Items with fewer words than a
 window match only word for word, as do windows that consist mostly of placeholders.
-Letter case and punctuation don't count. Repeated rows are reported, or dropped,
-alike. Without benchmark items all documents stay.
+Letter case doesn't count where an item is matched word for word, nor does punctuation.
+Repeated rows are reported, or dropped, alike. Very short items are reported, but no
+reason to drop a document. Without benchmark items all documents stay.
 """
 
 from __future__ import annotations
@@ -34,7 +35,15 @@ PLAIN_WORDS = 4
 #: item has fewer windows that aren't mostly placeholders, all of those must match.
 LEAST_WORDS = 13
 
-NAME = r"\p{Lu}(?<=[\p{Ll}\p{Nd},;]\s\p{Lu})[\p{L}\p{M}]*+"
+#: Words that an item must have for documents with it to be dropped. Shorter ones occur
+#: in texts that have nothing to do with the benchmark.
+DROPPED_WORDS = 5
+
+#: Different pairs of first words of the items up to which other places are skipped by a
+#: lookup. With more items, all places are hashed; the result is the same.
+MOST_OPENINGS = 50_000
+
+NAME = r"\p{Lu}(?<![\p{L}\p{M}\p{Nd}]\p{Lu})[\p{L}\p{M}]*+"
 NUMBER = r"\p{Nd}++(?:[.,:]\p{Nd}++)*+"
 UNITS = ("mm|cm|dm|km|m|mg|kg|g|t|ml|cl|l|ms|s|sec|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|foot|ft|inch(?:es)?|in|"
          "yards?|lbs?|pounds?|oz|ounces?|tons?|gallons?|lit(?:er|re)s?|met(?:er|re)s?|grams?|percent|dollars?|cents?|euros?|usd|eur|mph|kmh|kw|kwh|w|v|hz|mb|gb|tb")
@@ -85,11 +94,8 @@ def _slotted(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """The windows of all items, with ``n_windows``, how many the item has. An item's first word looks like a name where the item
-    is quoted within a sentence, so the first window is there in both forms."""
-    keyed = benchmark.withColumn("text_key", F.xxhash64("text"))
-    quoted = keyed.withColumn("text", F.concat(F.lit(", "), F.ltrim("text")))
-    windows = materialize(_slotted(keyed, "text").unionByName(_slotted(quoted, "text").where("at = 1")).distinct())
+    """The windows of all items, with ``n_windows``, how many the item has."""
+    windows = materialize(_slotted(benchmark.withColumn("text_key", F.xxhash64("text")), "text"))
     return windows.join(windows.groupBy("text_key").agg(F.countDistinct("at").alias("n_windows")), "text_key").drop("text_key")
 
 
@@ -99,26 +105,37 @@ def literal_words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def _literal_runs(length: Column) -> Column:
-    """Place and hash of each run of ``length`` of the ``words``."""
-    places = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("words", at, length)).alias("hash")))
+def _openings(words: Column, at: Column) -> Column:
+    """A hash of the word at a place (from 1) and the next one."""
+    return F.xxhash64(F.get(words, at - 1), F.get(words, at))
+
+
+def _heads(words: Column, places: Column, length: int) -> Column:
+    """Each place with a hash of the ``length`` words from there on."""
+    return F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(words, at, length)).alias("hash")))
 
 
 def _held_whole(texts: DataFrame, benchmark: DataFrame, most: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id`` and the item's template ``words`` for the
-    items that a text holds word for word. Items of up to ``most`` words are one run;
-    of a longer one, all runs of ``most`` words must follow each other."""
-    items = benchmark.select("item_id", F.size(template_words(F.col("text"))).alias("n_words"), literal_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    sized = items.withColumn("length", F.least(F.size("words"), F.lit(most)))
-    runs = materialize(sized.select("item_id", "n_words", "length", (F.size("words") - F.col("length") + 1).alias("n_runs"), F.explode(_literal_runs(F.col("length"))).alias("run"))
-                       .select("item_id", "n_words", "length", "n_runs", F.col("run.at").alias("item_at"), "run.hash"))
-    lengths = [row["length"] for row in runs.select("length").distinct().collect()] or [most]
+    items that a text holds word for word. Texts are hashed where an item may open, over
+    the item's first ``most`` words; where these match, the whole item is compared."""
+    sized = benchmark.select("item_id", F.size(template_words(F.col("text"))).alias("n_words"), literal_words(F.col("text")).alias("item"))
+    sized = sized.where(F.size("item") > 0).withColumn("length", F.least(F.size("item"), F.lit(most)))
+    items = materialize(sized.withColumn("hash", F.xxhash64(F.slice("item", F.lit(1), F.col("length")))))
+    lengths = [row["length"] for row in items.select("length").distinct().collect()]
+    openings = [row["opening"] for row in items.where("length > 1").select(_openings(F.col("item"), F.lit(1)).alias("opening")).distinct().limit(MOST_OPENINGS + 1).collect()]
+
+    def heads(words: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)))
+        opens = places if len(openings) > MOST_OPENINGS else F.filter(places, lambda at: _openings(words, at).isin(openings))
+        return F.concat(F.array().cast("array<struct<at: int, hash: bigint>>"), *(_heads(words, places if n == 1 else opens, n) for n in lengths))
+
     words = texts.select("doc_id", "text_hash", literal_words(F.col("text")).alias("words"))
-    own = words.select("doc_id", "text_hash", F.explode(F.concat(*(_literal_runs(F.lit(n)) for n in lengths))).alias("run")).select("doc_id", "text_hash", "run.*")
-    shift = F.when(F.col("n_runs") > 1, F.col("at") - F.col("item_at"))
-    met = own.join(broadcast_if_small(runs, 2_000_000), "hash").groupBy("doc_id", "text_hash", "item_id", "n_words", "n_runs", shift.alias("shift"))
-    return met.agg(F.collect_set("item_at").alias("met")).where(F.size("met") == F.col("n_runs")).select("doc_id", "text_hash", "item_id", F.col("n_words").alias("words"))
+    known = broadcast_if_small(items.select("hash").distinct(), 2_000_000)
+    hits = materialize(words.select("text_hash", F.explode(heads(F.col("words"))["hash"]).alias("hash")).join(known, "hash", "left_semi").select("text_hash").distinct())
+    own = words.join(broadcast_if_small(hits, 1_000_000), "text_hash", "left_semi").distinct().select("*", F.inline(heads(F.col("words"))))
+    held = own.join(broadcast_if_small(items), "hash").where(F.slice("words", F.col("at"), F.size("item")) == F.col("item"))
+    return held.select("doc_id", "text_hash", "item_id", F.col("n_words").alias("words"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -152,9 +169,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_
     return alike.unionByName(whole).groupBy("doc_id", "text_hash", "item_id").agg(F.max("words").alias("words"), F.bool_or("verbatim").alias("verbatim"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
-    found = materialize(contaminated(docs, benchmark, text, doc_id).select(F.col("text_hash").alias("found")).distinct())
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                      least_words: int = DROPPED_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark item of ``least_words`` is found."""
+    found = materialize(contaminated(docs, benchmark, text, doc_id).where(F.col("words") >= least_words).select(F.col("text_hash").alias("found")).distinct())
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
     return rows.join(broadcast_if_small(found, 1_000_000), F.col("text_hash") == F.col("found"), "left_anti").select("row.*")
 

@@ -212,6 +212,17 @@ def test_short_and_numeric_benchmark_items(spark):
     assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found.collect()} == {*((i, i, True) for i in range(1, 5)), (5, 4, False)}
 
 
+def test_names_that_start_sentences_and_one_word_items(spark):
+    # Questions made up for the test.
+    items = [(1, "Sam has 4 red balls. Sam buys 6 more balls. How many balls does Sam have?"), (2, "Paris")]
+    asked = [(1, "Tim has 3 red balls. Tim buys 9 more balls. How many balls does Tim have?"), (2, "We went to Paris by train."),
+             (3, "Tim has 3 red balls. Tom buys 9 more balls. How many balls does Tim have?")]
+    asked, items = spark.createDataFrame(asked, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.contaminated(asked, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in found} == {(1, 1, False), (2, 2, True)}
+    assert sorted(r["doc_id"] for r in decontaminate.drop_contaminated(asked, items).collect()) == [2, 3]
+
+
 def token_set(text: str | None) -> frozenset:
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
