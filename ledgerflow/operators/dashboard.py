@@ -140,3 +140,18 @@ def monthly_series_from(rollup: DataFrame, year: Column | int) -> DataFrame:
             .select("position", month_label("position").alias("label"),
                     F.coalesce(F.col("_v"), F.lit(0).cast("long")).alias("value"))
             .orderBy("position"))
+
+
+def datasets(rollup: DataFrame) -> dict[str, DataFrame]:
+    """The datasets of the dashboard's charts and table, by name; the monthly series is
+    that of the latest year."""
+    per_category = rollup.groupBy("category").agg(F.sum("revenue").alias("total_revenue"))
+    return {
+        "quarter_growth": quarter_growth_from(rollup),
+        "monthly_series": monthly_series_from(rollup, rollup.agg(F.max(F.year("month_start"))).scalar()),
+        "category_distribution": category_distribution(rollup),
+        "region_series": region_series(rollup),
+        "channel_split": channel_split(rollup),
+        "product_revenue_share": product_revenue_share(rollup),
+        "money_labels": money_labels(per_category),
+    }

@@ -169,19 +169,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
         .parquet(os.path.join(out, "sales_rollup"))
     rollup = spark.read.parquet(os.path.join(out, "sales_rollup"))
 
-    growth = ops.quarter_growth_from(rollup)
-    latest_year = rollup.agg(F.max(F.year("month_start"))).scalar()
-    per_category = rollup.groupBy("category").agg(F.sum("revenue").alias("total_revenue"))
-    datasets = {
-        "quarter_growth": growth,
-        "monthly_series": ops.monthly_series_from(rollup, latest_year),
-        "category_distribution": ops.category_distribution(rollup),
-        "region_series": ops.region_series(rollup),
-        "channel_split": ops.channel_split(rollup),
-        "product_revenue_share": ops.product_revenue_share(rollup),
-        "money_labels": ops.money_labels(per_category),
-    }
-    for name, df in datasets.items():
+    for name, df in ops.datasets(rollup).items():
         df.write.mode("overwrite").parquet(os.path.join(out, name))
     written_growth = spark.read.parquet(os.path.join(out, "quarter_growth"))
     last = written_growth.agg(F.max_by("growth_pct", "quarter_start")).scalar()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import revenue
 from ledgerflow.operators import quality
+from ledgerflow.operators.linking import link_products
 from ledgerflow.sources import feed
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.workspace import run_dir
@@ -43,3 +44,9 @@ def unified_sales_table(spark: SparkSession, data_dir: str, out_dir: str | None
     split = both.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     split.write.mode("overwrite").partitionBy("status").parquet(out)
     return spark.read.schema(split.schema).parquet(out).where("status = 'clean'").select(*UNIFIED_COLUMNS)
+
+
+def catalog_linked_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sales of both sources, each linked to its catalog product despite missing ids
+    and misspelt names."""
+    return link_products(unified_sales_table(spark, data_dir, out_dir), read_table(spark, data_dir, "product_catalog"))

@@ -9,8 +9,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ledgerflow.operators import dashboard
+from ledgerflow.operators.quality import latest_per_key
 from ledgerflow.sources.tables import ORDER_LINES_SCHEMA
 from ledgerflow.streaming import feed_streams as fs
+from ledgerflow.streaming.live_dashboard import LiveDashboard
 
 
 def ts(day, hour, minute=0):
@@ -136,3 +139,23 @@ def test_late_landing_files_count(spark):
         spark.createDataFrame(part, ORDER_LINES_SCHEMA).write.mode("append").parquet(f"{root}/in")
         job.run()
     assert sorted((r.lines, r.revenue) for r in job.read().collect()) == [(1, 10), (1, 20)]
+
+
+def test_dashboard_equals_a_full_rebuild_after_every_batch(spark):
+    landing, state = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="state-")
+    restated = [(1, 1, 7, 100, "Books", "Ball", None, 2, "North", "2023-12-01", "Online", ts(5, 9)),
+                (2, 1, None, 100, "Toys", "Ball", 99, 9, "South", "2024-03-01", "Store", ts(1, 1))]   # older than the one held
+    seen = []
+    for rows in (FIRST, SECOND, restated):
+        spark.createDataFrame(rows, ORDER_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        job = LiveDashboard(spark, landing, state)
+        job.run()
+        seen += rows
+        current = latest_per_key(spark.createDataFrame(seen, ORDER_LINES_SCHEMA), ["order_id", "line_no"], "ingested_at")
+        rollup = dashboard.sales_rollup(current)
+        for name, expected in {"kpi_cards": dashboard.kpi_cards(rollup), **dashboard.datasets(rollup)}.items():
+            assert Counter(map(tuple, job.dataset(name).collect())) == Counter(map(tuple, expected.collect())), name
+        job._on_batch(spark.createDataFrame(rows, ORDER_LINES_SCHEMA), int(job.rollup.log.entries()[-1].batch_id))
+        groups = rollup.groupBy("month_start", "category", "region", "channel").agg({"rows": "sum", "revenue": "sum"})
+        expected = Counter((*r[:4], r["sum(rows)"], r["sum(revenue)"] or 0) for r in groups.collect())
+        assert Counter(map(tuple, job.read().collect())) == expected
