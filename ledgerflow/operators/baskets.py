@@ -12,21 +12,22 @@ from ledgerflow.sources.workspace import materialize
 BLOCK = 500
 
 
-def _paired(held: DataFrame, block: int) -> DataFrame:
-    """``product_a`` < ``product_b`` for every order that holds both. Orders of more than
-    ``block`` products are cut into blocks, and each pair of blocks is joined by itself,
-    so that one very large order is spread over many tasks."""
-    keys = ["order_id"]
+def paired(held: DataFrame, basket: str, block: int = BLOCK) -> DataFrame:
+    """``product_a`` < ``product_b`` for every ``basket`` (an order, or all that a customer
+    bought) that holds both. Baskets of more than ``block`` products are cut into blocks,
+    and each pair of blocks is joined by itself, so that one very large basket is spread
+    over many tasks."""
+    keys = [basket]
     first, second = held, held
-    sizes = held.groupBy("order_id").count().where(F.col("count") > block)
-    large = materialize(sizes.select("order_id", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
+    sizes = held.groupBy(basket).count().where(F.col("count") > block)
+    large = materialize(sizes.select(basket, F.ceil(F.col("count") / block).cast("int").alias("blocks")))
     if not large.isEmpty():
         keys += ["block_a", "block_b"]
-        dealt = held.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        dealt = held.join(large, basket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         dealt = dealt.withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
         every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        first = dealt.select("order_id", "product_id", F.col("own").alias("block_a"), every.alias("block_b"))
-        second = dealt.select("order_id", "product_id", every.alias("block_a"), F.col("own").alias("block_b"))
+        first = dealt.select(basket, "product_id", F.col("own").alias("block_a"), every.alias("block_b"))
+        second = dealt.select(basket, "product_id", every.alias("block_a"), F.col("own").alias("block_b"))
     return (first.withColumnRenamed("product_id", "product_a").join(second.withColumnRenamed("product_id", "product_b"), keys)
             .where("product_a < product_b").select("product_a", "product_b"))
 
@@ -37,7 +38,7 @@ def bought_together(sales: DataFrame, block: int = BLOCK) -> DataFrame:
     are bought independently of each other would."""
     held = materialize(sales.select("order_id", "product_id").where("order_id is not null and product_id is not null").distinct())
     n = held.agg(F.count_distinct("order_id")).first()[0]
-    together = _paired(held, block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
+    together = paired(held, "order_id", block).groupBy("product_a", "product_b").agg(F.count("*").alias("orders_both"))
     orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
     for side in ("a", "b"):
         together = together.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")

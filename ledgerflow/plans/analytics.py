@@ -8,12 +8,13 @@ have no statement: their tests check the error bounds instead.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import revenue, strict_date
-from ledgerflow.operators import approx, baskets, customers, ranking, segments, timeseries
+from ledgerflow.operators import approx, as_reported, baskets, customers, ranking, recommend, returning, segments, timeseries
 from ledgerflow.operators import sales as sales_ops
 from ledgerflow.plans.sql_parts import ORDER_DATE, REVENUE, big_sum, ratio_half_up
 from ledgerflow.sources.tables import read_table
@@ -296,3 +297,52 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, mont
        count(*) AS active_customers, {ratio_half_up('count(*)', 'n', 4)} AS retention
 FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, n
 """
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it stood at every later month end, to reproduce past
+    reports and see what late and corrected lines changed."""
+    return as_reported.revenue_as_reported(_lines(spark, data_dir))
+
+
+REVENUE_AS_REPORTED_SQL = f"""
+WITH rows AS (SELECT *, CAST(date_trunc('month', {ORDER_DATE}) AS DATE) AS order_month FROM order_lines WHERE order_id IS NOT NULL),
+reports AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(ingested_at)), date_trunc('month', max(ingested_at)),
+                                               INTERVAL 1 MONTH)) AS DATE) AS report_month FROM rows),
+known AS (SELECT * FROM reports JOIN rows ON ingested_at < report_month + INTERVAL 1 MONTH
+          QUALIFY row_number() OVER (PARTITION BY report_month, order_id, line_no ORDER BY ingested_at DESC,
+            price DESC NULLS LAST, quantity DESC NULLS LAST, order_date DESC NULLS LAST) = 1),
+totals AS (SELECT order_month, report_month, count(*) AS lines, {big_sum(REVENUE)} AS revenue FROM known GROUP BY 1, 2),
+months AS (SELECT order_month, min(ingested_at) AS first FROM rows WHERE order_month IS NOT NULL GROUP BY 1)
+SELECT order_month, report_month, coalesce(lines, 0) AS lines, coalesce(revenue, 0) AS revenue,
+       coalesce(revenue, 0) - lag(coalesce(revenue, 0)) OVER (PARTITION BY order_month ORDER BY report_month) AS revision
+FROM months JOIN reports ON report_month >= date_trunc('month', first) LEFT JOIN totals USING (order_month, report_month)
+"""
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for each known customer that they haven't bought, judged by what
+    customers with similar purchases bought."""
+    return recommend.recommend_products(_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH bought AS (SELECT DISTINCT customer_id, product_id FROM order_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1),
+both_bought AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n
+                FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+close AS (SELECT a, b, CAST(round(p.n / sqrt(x.n * y.n), 6) AS DECIMAL(7, 6)) AS closeness
+          FROM both_bought p JOIN buyers x ON x.product_id = a JOIN buyers y ON y.product_id = b),
+scores AS (SELECT customer_id, b AS product_id, sum(closeness) AS score FROM bought JOIN close ON a = product_id GROUP BY 1, 2)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS position,
+       product_id, CAST(score AS DOUBLE) AS score
+FROM scores ANTI JOIN bought USING (customer_id, product_id)
+WHERE score > 0 AND product_id IN (SELECT product_id FROM product_catalog WHERE active)
+QUALIFY position <= 5
+"""
+
+
+def predict_returning_customers(spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 1)) -> DataFrame:
+    """How likely each customer known before ``as_of`` is to order again within 90 days, so
+    that offers reach those about to be lost."""
+    return returning.return_probabilities(_lines(spark, data_dir), as_of)

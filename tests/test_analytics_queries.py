@@ -26,6 +26,8 @@ CASES = [
     (analytics.pareto_products, analytics.PARETO_PRODUCTS_SQL),
     (analytics.products_bought_together, analytics.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (analytics.customer_cohort_retention, analytics.CUSTOMER_COHORT_RETENTION_SQL),
+    (analytics.revenue_as_reported, analytics.REVENUE_AS_REPORTED_SQL),
+    (analytics.recommend_products, analytics.RECOMMEND_PRODUCTS_SQL),
 ]
 
 
