@@ -45,9 +45,9 @@ def revenue_as_reported(sales: DataFrame) -> DataFrame:
     Different versions with one arrival time are settled by comparing their values. Lines
     without an order id are left out; those without a valid date belong to no month."""
     changes = materialize(_changes(sales))  # a row for each pair of months
-    last = changes.agg(F.max("report_month").alias("last"))
-    months = (changes.where("order_month is not null").groupBy("order_month").agg(F.min("report_month").alias("first")).crossJoin(last)
-              .select("order_month", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("report_month")))
+    last = changes.agg(F.max("report_month")).scalar()
+    months = (changes.where("order_month is not null").groupBy("order_month").agg(F.min("report_month").alias("first"))
+              .select("order_month", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("report_month")))
     so_far = Window.partitionBy("order_month").orderBy("report_month")
     totals = months.join(changes, ["order_month", "report_month"], "left").select(
         "order_month", "report_month", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in ("lines", "revenue")])

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.baskets import BLOCK, paired
-from ledgerflow.sources.workspace import materialize
+from ledgerflow.sources.workspace import materialize, run_dir
+
+
+#: Closeness and scores are whole numbers of this size, so that sums are exact.
+UNIT = 1_000_000
 
 
 def product_closeness(bought: DataFrame, block: int = BLOCK) -> DataFrame:
     """``closeness`` of every two products that a customer has both bought, in both
     directions: the customers they share over the geometric mean of the customers of each,
-    as a decimal of six places. ``bought`` holds each customer and product once."""
+    in millionths. ``bought`` holds each customer and product once."""
     buyers = bought.groupBy("product_id").agg(F.count("*").cast("double").alias("buyers"))
     both = paired(bought, "customer_id", block).groupBy("product_a", "product_b").agg(F.count("*").alias("both"))
     for side in ("a", "b"):
         both = both.join(buyers.select(F.col("product_id").alias(f"product_{side}"), F.col("buyers").alias(f"buyers_{side}")), f"product_{side}")
-    closeness = F.round(F.col("both") / F.sqrt(F.col("buyers_a") * F.col("buyers_b")), 6).cast("decimal(7,6)")
+    closeness = F.round(F.round(F.col("both") / F.sqrt(F.col("buyers_a") * F.col("buyers_b")), 6) * UNIT).cast("long")
     ways = F.array(*[F.struct(F.col(f"product_{x}").alias("product_id"), F.col(f"product_{y}").alias("other_id")) for x, y in ("ab", "ba")])
     return both.select(F.inline(ways), closeness.alias("closeness")).where("closeness > 0")
 
@@ -28,16 +32,24 @@ def recommend_products(sales: DataFrame, catalog: DataFrame, k: int = 5, block:
     the customer has bought (see :func:`product_closeness`); ties go to the smaller id.
 
     Any line that holds both ids is a purchase; repeats make no difference. Customers for
-    whom fewer products score above 0 have fewer rows, or none."""
+    whom fewer products score above 0 have fewer rows, or none.
+
+    Purchases are first brought together by customer. While the products' closeness is small enough
+    for Spark to broadcast, scores are then summed and ranked without another shuffle."""
     bought = materialize(sales.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct())
     active = catalog.where("active").select(F.col("product_id").alias("other_id")).distinct()
-    close = materialize(product_closeness(bought, block).join(active, "other_id", "left_semi"))
-
-    # What a customer has bought is marked by a null among the scores to be added up.
-    owned = bought.select("customer_id", "product_id", F.lit(None).cast("decimal(7,6)").alias("closeness"))
-    scored = bought.join(close, "product_id").select("customer_id", F.col("other_id").alias("product_id"), "closeness").unionByName(owned)
-    scores = (scored.groupBy("customer_id", "product_id").agg(F.sum("closeness").alias("score"), F.count_if(F.col("closeness").isNull()).alias("owned"))
-              .where("owned = 0"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # Each product also leads to itself, without a closeness: that marks what is owned.
+    itself = active.select(F.col("other_id").alias("product_id"), "other_id", F.lit(None).cast("long").alias("closeness"))
+    folder = run_dir(sales.sparkSession, "product_closeness")
+    product_closeness(bought, block).join(active, "other_id", "left_semi").unionByName(itself).write.parquet(folder)
+    close = sales.sparkSession.read.parquet(folder)  # as files, their size is known to the planner
+
+    # A purchase becomes as many rows as there are close products. So the number of partitions
+    # is set: Spark would choose it by the size of the purchases and leave most cores idle.
+    parts = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = (bought.repartition(parts, "customer_id").join(close, "product_id").groupBy("customer_id", "other_id")
+              .agg(F.sum("closeness").alias("score"), F.count("*").alias("links"), F.count("closeness").alias("scored"))
+              .where("links = scored"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "other_id")
     return (scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-            .select("customer_id", "position", "product_id", F.col("score").cast("double").alias("score")))
+            .select("customer_id", "position", F.col("other_id").alias("product_id"), (F.col("score") / UNIT).alias("score")))
