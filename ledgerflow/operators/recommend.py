@@ -12,6 +12,9 @@ from ledgerflow.sources.workspace import materialize, run_dir
 #: Closeness and scores are whole numbers of this size, so that sums are exact.
 UNIT = 1_000_000
 
+#: Pairs of products, of 24 bytes each, up to which their closeness is sent to every task.
+MOST_SENT = 1_000_000
+
 
 def product_closeness(bought: DataFrame, block: int = BLOCK) -> DataFrame:
     """``closeness`` of every two products that a customer has both bought, in both
@@ -34,15 +37,17 @@ def recommend_products(sales: DataFrame, catalog: DataFrame, k: int = 5, block:
     Any line that holds both ids is a purchase; repeats make no difference. Customers for
     whom fewer products score above 0 have fewer rows, or none.
 
-    Purchases are first brought together by customer. While the products' closeness is small enough
-    for Spark to broadcast, scores are then summed and ranked without another shuffle."""
+    Purchases are first brought together by customer. Up to :data:`MOST_SENT` pairs of close
+    products, scores are then summed and ranked without another shuffle."""
     bought = materialize(sales.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct())
     active = catalog.where("active").select(F.col("product_id").alias("other_id")).distinct()
     # Each product also leads to itself, without a closeness: that marks what is owned.
     itself = active.select(F.col("other_id").alias("product_id"), "other_id", F.lit(None).cast("long").alias("closeness"))
     folder = run_dir(sales.sparkSession, "product_closeness")
     product_closeness(bought, block).join(active, "other_id", "left_semi").unionByName(itself).write.parquet(folder)
-    close = sales.sparkSession.read.parquet(folder)  # as files, their size is known to the planner
+    close = sales.sparkSession.read.parquet(folder)
+    if close.count() <= MOST_SENT:
+        close = F.broadcast(close)
 
     # A purchase becomes as many rows as there are close products. So the number of partitions
     # is set: Spark would choose it by the size of the purchases and leave most cores idle.
