@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.workspace import materialize
+
 
 def approx_distinct(df: DataFrame, keys: list, col: str, log2_size: int = 14, out: str = "distinct") -> DataFrame:
     """Estimated distinct non-null ``col`` values per group, from sketches of
@@ -30,9 +32,8 @@ def approx_quantiles(df: DataFrame, key: str, col: str, quantiles: dict[str, flo
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding more than ``min_share`` of the non-null key rows, with their row
     count and share. Counts are combined map-side, so the hottest key costs one
-    partial count per task."""
-    present = df.filter(F.col(key).isNotNull())
-    total = present.agg(F.count(F.lit(1))).scalar()
-    counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines")).withColumn("_total", total)
-    return (counts.filter(F.col("est_lines") > F.col("_total") * F.lit(min_share))
+    partial count per task; their total comes from the written counts, not from ``df``."""
+    counts = materialize(df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_lines")))
+    total = counts.agg(F.sum("est_lines")).scalar()
+    return (counts.withColumn("_total", total).filter(F.col("est_lines") > F.col("_total") * F.lit(min_share))
             .select(key, "est_lines", (F.col("est_lines") / F.col("_total")).alias("est_share")))

@@ -7,7 +7,7 @@ final), so a hot key is combined before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import mean_half_up, percent_half_up, ratio_half_up, revenue, strict_date
@@ -155,8 +155,7 @@ def sales_summary(sales: DataFrame) -> DataFrame:
 def region_revenue_share(sales: DataFrame) -> DataFrame:
     """Each region's revenue and its percentage of all revenue (2 places)."""
     per = summarize(sales, ["region"], {"revenue": F.coalesce(F.sum(revenue()), F.lit(0).cast("long"))})
-    total = sales.agg(F.sum(revenue())).scalar()
-    return (per.withColumn("_total", total)
+    return (per.withColumn("_total", F.sum("revenue").over(Window.partitionBy()))  # one row per region label
             .select("region", "revenue", percent_half_up("revenue", "_total", 2).alias("share_pct")))
 
 

@@ -39,3 +39,8 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), data_dir, sql, ordered)
+
+
+def test_region_shares_read_the_lines_once(spark, sf_small):
+    plan = sales.region_revenue_share(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
