@@ -142,8 +142,8 @@ def revenue_anomaly_days(sales: DataFrame, trailing_days: int = 28, threshold: f
     """Days whose revenue is more than ``threshold`` population standard deviations
     from the mean of the previous ``trailing_days`` days (days without rows count
     as 0; the first ``trailing_days`` days of the span are not judged)."""
-    per = (dated(sales).groupBy(F.col("_d").alias("order_day"))
-           .agg(F.sum(revenue()).alias("_v")))
+    per = materialize(dated(sales).groupBy(F.col("_d").alias("order_day"))
+                      .agg(F.sum(revenue()).alias("_v")))
     bounds = per.agg(F.min("order_day").alias("lo"), F.max("order_day").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("order_day"))
     daily = (calendar.join(per, "order_day", "left")
