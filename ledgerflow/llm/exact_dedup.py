@@ -18,10 +18,15 @@ from ledgerflow.llm.common import WHITE_SPACE
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.workspace import materialize
 
-#: Cells into which groups are hashed to mark those with several rows. The marks
-#: are broadcast, so this bounds their size; two groups that share a cell are
-#: only refined further than they need to be.
-CELLS = 1 << 20
+#: Most cells into which groups are hashed to mark those with several rows. The
+#: marks are broadcast as one bit a cell, 128 MB at most. Two groups that share a
+#: cell are only refined further than they need to be; with 32 cells a row, as long
+#: as the bound allows, few do.
+MOST_CELLS = 1 << 30
+
+#: A text that more than one in so many rows share is joined by a broadcast. There
+#: can't be more such texts than this.
+COMMON_TEXTS = 1000
 
 
 def without_space(text: Column) -> Column:
@@ -31,10 +36,22 @@ def without_space(text: Column) -> Column:
     return text
 
 
-def _shared_cells(rows: DataFrame, *key: str) -> DataFrame:
-    """The cells of ``key`` that hold several rows: at most CELLS rows."""
-    cell = F.pmod(F.xxhash64(*key), F.lit(CELLS))
-    return F.broadcast(rows.groupBy(cell.alias("cell")).count().where("count > 1").select("cell"))
+def _cell(cells: int, *key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(cells))
+
+
+def _with_marks(rows: DataFrame, groups: DataFrame, cells: int, *key: str) -> DataFrame:
+    """``rows`` with ``shared``: whether their cell of ``key`` holds several rows of
+    ``groups``. The bits of all cells travel in maps of 4 KB."""
+    full = groups.groupBy(_cell(cells, *key).alias("cell")).count().where("count > 1")
+    maps = full.groupBy(F.bitmap_bucket_number("cell").alias("map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits"))
+    cell = _cell(cells, *key)
+    bit = F.bitmap_bit_position(cell)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("map", F.bitmap_bucket_number(cell)).join(F.broadcast(maps), "map", "left")
+            .withColumn("shared", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+            .drop("map", "bits"))
 
 
 def _hashed(docs: DataFrame, text: str, prefix: int, hash_all: bool) -> DataFrame:
@@ -45,12 +62,9 @@ def _hashed(docs: DataFrame, text: str, prefix: int, hash_all: bool) -> DataFram
     keyed = plain.select("row", "plain", F.length("plain").alias("plain_length"),
                          F.xxhash64(F.substring("plain", 1, prefix)).alias("head"))
     keys = materialize(keyed.select("plain_length", "head"))
-    same_length = _shared_cells(keys, "plain_length")
-    survivors = keys.withColumn("cell", F.pmod(F.xxhash64("plain_length"), F.lit(CELLS))).join(same_length, "cell", "left_semi")
-    same_head = _shared_cells(survivors, "plain_length", "head").withColumn("shared", F.lit(True))
-    marked = (keyed.withColumn("cell", F.pmod(F.xxhash64("plain_length", "head"), F.lit(CELLS)))
-              .join(F.broadcast(same_head), "cell", "left")
-              .withColumn("shared", F.coalesce("shared", F.lit(False))))
+    cells = min(MOST_CELLS, 1 << max(15, (32 * keys.count()).bit_length()))
+    survivors = _with_marks(keys, keys, cells, "plain_length").where("shared")
+    marked = _with_marks(keyed, survivors, cells, "plain_length", "head")
     full = F.sha2("plain", 256)
     return marked.select("row", "plain_length", "shared", (full if hash_all else F.when(F.col("shared"), full)).alias("full"))
 
@@ -71,7 +85,9 @@ def copy_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", pre
     groups = (rows.where("shared").groupBy(F.col("full").alias("key"))
               .agg(F.min_by("doc_id", "order").alias("keep_id"), F.min("order").alias("first"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
-    joined = rows.join(groups, F.col("shared") & (F.col("full") == F.col("key")), "left")
+    common = F.broadcast(groups.where(F.col("group_size") * COMMON_TEXTS > rows.count()))
+    same = F.col("shared") & (F.col("full") == F.col("key"))
+    joined = rows.join(common, same).unionByName(rows.join(common, same, "left_anti").join(groups, same, "left"))
     alone = F.col("key").isNull()
     return joined.select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -50,7 +50,10 @@ def plain(text: str | None) -> str:
     return re.sub(r"[\x20\x09-\x0D]", "", text or "")
 
 
-def test_exact_copies(docs, empty, rows):
+@pytest.mark.parametrize("cells,common", [(exact_dedup.MOST_CELLS, exact_dedup.COMMON_TEXTS), (4, 5)])
+def test_exact_copies(docs, empty, rows, monkeypatch, cells, common):
+    monkeypatch.setattr(exact_dedup, "MOST_CELLS", cells)
+    monkeypatch.setattr(exact_dedup, "COMMON_TEXTS", common)
     groups: dict[str, list] = {}
     for r in rows:
         groups.setdefault(plain(r[1]), []).append(r)
@@ -285,3 +288,13 @@ def test_repeated_strings_go(docs, empty, rows, most_blocks):
     assert {r["doc_id"]: bytes(r["kept"]) for r in got} == expected
     assert all(r["n_bytes"] - sum(s["end"] - s["start"] for s in r["spans"]) == len(r["kept"]) for r in got)
     assert repeated_text.remove_repeats(empty).count() == 0
+
+
+def test_only_texts_that_may_have_a_copy_are_hashed(spark):
+    """Of made-up texts of equal length, those whose first characters differ need no hash."""
+    texts = [f"{i:05d}" + "x" * 100 for i in range(500)] + ["00007" + "x" * 100, "00008" + "x" * 99 + "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in exact_dedup.copy_groups(docs).collect()}
+    assert not got[500]["kept"] and got[500]["keep_id"] == 7 and got[501]["kept"] and got[8]["kept"]
+    hashed = {i for i, r in got.items() if r["text_sha256"]}
+    assert {7, 8, 500, 501} <= hashed and len(hashed) < 100
