@@ -26,6 +26,11 @@ from ledgerflow.plans.current import current_lines_table, merge_current
 from ledgerflow.sources.snapshots import VersionedTable
 from ledgerflow.sources.tables import ORDER_LINES_SCHEMA, literal_rows
 
+#: Orders with consecutive ids share a part of the stored order ids. A batch mostly holds
+#: recent orders, so it reads and writes few of the parts.
+ORDERS_PER_PART = 1_000_000
+ORDER_PARTS = 1024
+
 #: Landed files per micro-batch, so that a backlog is worked off in bounded steps.
 FILES_PER_BATCH = 1000
 
@@ -37,17 +42,19 @@ def arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES
 
 
 class SeenKeys:
-    """The keys that earlier micro-batches have brought, as stored hashes.
+    """The rows that brought new keys, stored with hashes of those keys.
 
     Unlike a watermark, this forgets nothing: a first delivery counts however late
-    its file lands. Hashes are split by ``part``, so a batch reads only the parts
-    that its own rows belong to. A replayed batch ignores what it stored itself."""
+    its file lands. Rows are split by ``part``, so a batch reads only the parts that
+    its own rows belong to, and of those only the hashes. A replayed batch ignores
+    what it stored itself."""
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], part: Column):
         self.spark, self.root, self.keys, self.part = spark, root, keys, part
 
     def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of ``batch`` whose keys are new, one for each key."""
+        """The rows of ``batch`` whose keys are new, one for each key. They are found
+        once and read from where they are stored, however often the caller uses them."""
         values = [v for c in self.keys for v in (F.col(c), F.col(c).isNull())]
         rows = batch.dropDuplicates(self.keys).withColumns({
             "_part": F.coalesce(self.part.cast("string"), F.lit("none")), "_a": F.xxhash64(*values), "_b": F.xxhash64(F.lit(1), *values)})
@@ -56,9 +63,10 @@ class SeenKeys:
             seen = (self.spark.read.schema("_a long, _b long, batch long, _part string").parquet(self.root)
                     .filter(F.col("batch") < batch_id).join(parts, "_part", "left_semi"))
             rows = rows.join(seen, ["_part", "_a", "_b"], "left_anti")
-        rows.select("_a", "_b", "_part").write.mode("overwrite").partitionBy("_part").parquet(
-            os.path.join(self.root, f"batch={batch_id}"))
-        return rows.drop("_part", "_a", "_b")
+        folder = os.path.join(self.root, f"batch={batch_id}")
+        # Rows of one part go to one file, or to several where there are many.
+        rows.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*batch.columns)
 
 
 def distinct_arrivals(spark: SparkSession, state_dir: str) -> SeenKeys:
@@ -196,7 +204,7 @@ class KpiTotalsStream:
 
         self.seen = distinct_arrivals(spark, state_dir)
         self.seen_orders = SeenKeys(spark, os.path.join(state_dir, "seen_orders"), ["order_id"],
-                                    F.pmod("order_id", F.lit(64)))
+                                    F.pmod(F.floor(F.col("order_id") / ORDERS_PER_PART), F.lit(ORDER_PARTS)))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.seen.new(batch, batch_id)

@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import dashboard
 from ledgerflow.operators.quality import latest_per_key
@@ -159,3 +160,13 @@ def test_dashboard_equals_a_full_rebuild_after_every_batch(spark):
         groups = rollup.groupBy("month_start", "category", "region", "channel").agg({"rows": "sum", "revenue": "sum"})
         expected = Counter((*r[:4], r["sum(rows)"], r["sum(revenue)"] or 0) for r in groups.collect())
         assert Counter(map(tuple, job.read().collect())) == expected
+
+
+def test_new_rows_are_stored_once_in_few_files(spark, tmp_path):
+    """Made-up keys: a batch stores one file per part, and a replayed batch finds the same rows."""
+    seen = fs.SeenKeys(spark, str(tmp_path / "seen"), ["k"], F.col("k") % 2)
+    batches = [spark.range(0, 100, numPartitions=8).toDF("k"), spark.range(50, 120, numPartitions=8).toDF("k")]
+    for batch_id, expected in ((0, range(100)), (1, range(100, 120)), (1, range(100, 120))):
+        new = seen.new(batches[batch_id].unionByName(batches[batch_id]), batch_id)
+        assert sorted(r.k for r in new.collect()) == list(expected)
+        assert len(new.inputFiles()) == 2
