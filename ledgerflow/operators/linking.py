@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import label_key
+from ledgerflow.sources.workspace import materialize
 
 #: Single characters to insert, delete or replace at most between a name and its product's.
 MOST_EDITS = 2
 
+#: Names with a nearest product up to which they are sent to every task.
+MOST_SENT = 200_000
+
 
 def _part(size: Column, i: Column) -> tuple[Column, Column]:
     """Start (from 0) and length of part ``i`` of a text of ``size`` characters that is
@@ -45,11 +49,18 @@ def link_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """``sales`` with product id, name and category as in the catalog, and ``link``: how
     the row found its product. ``id``: by its product id; ``name`` and ``near``: by its
     name, case and padding aside, without or with edits; ``none``: not at all, in which
-    case the row stays as it is."""
+    case the row stays as it is.
+
+    Only rows that need their name are joined by it. The others would share one key, the
+    missing name, and so meet in a single task."""
     rows = sales.withColumn("name", label_key("product"))
     ids = catalog.select("product_id", F.lit(True).alias("has_id"))
     rows = rows.join(ids, "product_id", "left").withColumn("name", F.when(F.col("has_id").isNull(), F.col("name")))
-    linked = rows.join(nearest_products(rows.select("name").distinct(), catalog), "name", "left")
+    nearest = materialize(nearest_products(rows.select("name").distinct(), catalog))
+    if nearest.count() <= MOST_SENT:
+        nearest = F.broadcast(nearest)
+    named = F.col("name").isNotNull()
+    linked = rows.where(named).join(nearest, "name", "left").unionByName(rows.where(~named), allowMissingColumns=True)
     link = F.when(F.col("has_id"), "id").when(F.col("distance") == 0, "name").when(F.col("distance") > 0, "near").otherwise("none")
     linked = linked.withColumn("link", link).withColumn("linked_id", F.when(F.col("has_id"), F.col("product_id")).otherwise(F.col("linked_id")))
     products = catalog.select(F.col("product_id").alias("linked_id"), F.struct("product_id", "product", "category").alias("known"))

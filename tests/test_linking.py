@@ -59,3 +59,18 @@ def test_linked_sales_keep_rows_and_revenue(spark, odd_dir):
     assert linked.agg(*totals).first() == table.agg(*totals).first()
     ids = read_table(spark, odd_dir, "product_catalog").select("product_id")
     assert linked.where("link <> 'none'").join(ids, "product_id", "left_anti").isEmpty() and linked.where("link = 'name'").count() > 0
+
+
+def test_only_rows_without_a_known_id_are_joined_by_name(spark, monkeypatch, capsys):
+    """Rows that need no name all lack that key, and must not be dealt out by it."""
+    sales = spark.createDataFrame([(1, "x", "own")] * 50 + [(None, "Kite ", "own"), (None, None, "own")], "product_id long, product string, category string")
+    catalog = spark.createDataFrame(CATALOG, "product_id long, product string, category string")
+    found = []
+    for most in (linking.MOST_SENT, -1):
+        monkeypatch.setattr(linking, "MOST_SENT", most)
+        linked = linking.link_products(sales, catalog)
+        found.append(Counter(map(tuple, linked.collect())))
+        linked.explain()
+        plan = capsys.readouterr().out
+        assert "Union" in plan and (most < 0 or "hashpartitioning(name" not in plan)
+    assert found[0] == found[1] == Counter({(1, "Desk Lamb", "c1", "id"): 50, (3, "Kite", "c0", "name"): 1, (None, None, "own", "none"): 1})
