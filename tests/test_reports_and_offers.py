@@ -56,6 +56,14 @@ def test_recommendations_follow_shared_purchases(spark, block):
     assert recommend.recommend_products(sales.limit(0), catalog).count() == 0
 
 
+def test_recommendations_by_matrix_equal_those_by_joins(spark, sf_mid, monkeypatch):
+    lines, catalog = (read_table(spark, sf_mid, t) for t in ("order_lines", "product_catalog"))
+    by_matrix = {tuple(r) for r in recommend.recommend_products(lines, catalog, k=7).collect()}
+    monkeypatch.setattr(recommend, "MOST_CELLS", 0)
+    assert by_matrix == {tuple(r) for r in recommend.recommend_products(lines, catalog, k=7).collect()}
+    assert len(by_matrix) > 1000
+
+
 def chance_of_right_order(rows: list[tuple[float, bool]]) -> float:
     """Share of pairs of a returning and another customer that the score ranks rightly."""
     yes, no = ([s for s, r in rows if r is want] for want in (True, False))
