@@ -52,21 +52,25 @@ class SeenKeys:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], part: Column):
         self.spark, self.root, self.keys, self.part = spark, root, keys, part
 
-    def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def new(self, batch: DataFrame, batch_id: int, *columns: str | Column) -> DataFrame:
         """The rows of ``batch`` whose keys are new, one for each key. They are found
-        once and read from where they are stored, however often the caller uses them."""
+        once and read from where they are stored, however often the caller uses them.
+
+        Only ``columns`` (default: the keys) are moved and stored beside the hashes.
+        They must follow from the keys, so that rows with equal keys are equal."""
         values = [v for c in self.keys for v in (F.col(c), F.col(c).isNull())]
-        rows = batch.dropDuplicates(self.keys).withColumns({
-            "_part": F.coalesce(self.part.cast("string"), F.lit("none")), "_a": F.xxhash64(*values), "_b": F.xxhash64(F.lit(1), *values)})
+        part = F.coalesce(self.part.cast("string"), F.lit("none")).alias("_part")
+        kept = batch.select(*(columns or self.keys))
+        rows = batch.select(*(columns or self.keys), part, F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b")).distinct()
         if batch_id:
-            parts = rows.select("_part").distinct()
+            parts = F.broadcast(batch.select(part).distinct())
             seen = (self.spark.read.schema("_a long, _b long, batch long, _part string").parquet(self.root)
                     .filter(F.col("batch") < batch_id).join(parts, "_part", "left_semi"))
             rows = rows.join(seen, ["_part", "_a", "_b"], "left_anti")
         folder = os.path.join(self.root, f"batch={batch_id}")
         # Rows of one part go to one file, or to several where there are many.
         rows.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*batch.columns)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*kept.columns)
 
 
 def distinct_arrivals(spark: SparkSession, state_dir: str) -> SeenKeys:
@@ -207,7 +211,7 @@ class KpiTotalsStream:
                                     F.pmod(F.floor(F.col("order_id") / ORDERS_PER_PART), F.lit(ORDER_PARTS)))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.seen.new(batch, batch_id)
+        rows = self.seen.new(batch, batch_id, "price", "quantity", "ingested_at")
         part = rows.agg(F.count(F.lit(1)).alias("records"),
                         F.coalesce(F.sum(revenue()), F.lit(0).cast("long")).alias("revenue"),
                         F.max("ingested_at").alias("last_ingested_at"))

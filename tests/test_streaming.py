@@ -170,3 +170,11 @@ def test_new_rows_are_stored_once_in_few_files(spark, tmp_path):
         new = seen.new(batches[batch_id].unionByName(batches[batch_id]), batch_id)
         assert sorted(r.k for r in new.collect()) == list(expected)
         assert len(new.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("job_class, kwargs", [
+    (fs.KpiTotalsStream, {})])
+def test_only_needed_columns_of_new_rows_are_stored(spark, job_class, kwargs):
+    job = run_in_two_parts(spark, job_class, **kwargs)
+    stored = spark.read.parquet(f"{job.state}/seen_rows")
+    assert stored.count() == len(set(ALL)) and not {"product", "category", "region"} & set(stored.columns)
