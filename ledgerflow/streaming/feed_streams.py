@@ -135,10 +135,10 @@ class DailyRevenueStream:
         self.seen = distinct_arrivals(spark, state_dir)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.seen.new(batch, batch_id)
         if self.late_after is None:
-            self.result.merge(_daily(batch), batch_id)
+            self.result.merge(_daily(self.seen.new(batch, batch_id, "order_date", "channel", "price", "quantity")), batch_id)
             return
+        batch = self.seen.new(batch, batch_id)
         late = lateness_micros(strict_date("order_date"), F.col("ingested_at")) > self.late_after
         is_late = F.coalesce(late, F.lit(False))
         batch.filter(is_late).write.mode("overwrite").parquet(os.path.join(self.late_dir, f"batch={batch_id}"))
