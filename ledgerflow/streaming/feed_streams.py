@@ -135,14 +135,15 @@ class DailyRevenueStream:
         self.seen = distinct_arrivals(spark, state_dir)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        counted = ["order_date", "channel", "price", "quantity"]
         if self.late_after is None:
-            self.result.merge(_daily(self.seen.new(batch, batch_id, "order_date", "channel", "price", "quantity")), batch_id)
+            self.result.merge(_daily(self.seen.new(batch, batch_id, *counted)), batch_id)
             return
-        batch = self.seen.new(batch, batch_id)
+        # Late rows are diverted as they arrived; of the others only the counted columns are needed.
         late = lateness_micros(strict_date("order_date"), F.col("ingested_at")) > self.late_after
-        is_late = F.coalesce(late, F.lit(False))
-        batch.filter(is_late).write.mode("overwrite").parquet(os.path.join(self.late_dir, f"batch={batch_id}"))
-        self.result.merge(_daily(batch.filter(~is_late)), batch_id)
+        new = self.seen.new(batch, batch_id, *counted, F.when(late, F.struct(*batch.columns)).alias("late"))
+        new.filter("late is not null").select("late.*").write.mode("overwrite").parquet(os.path.join(self.late_dir, f"batch={batch_id}"))
+        self.result.merge(_daily(new.filter("late is null")), batch_id)
 
     def run(self) -> None:
         run_until_caught_up(arrivals(self.spark, self.landing), os.path.join(self.state, "_checkpoint"),

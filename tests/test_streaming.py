@@ -173,7 +173,7 @@ def test_new_rows_are_stored_once_in_few_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job_class, kwargs", [
-    (fs.KpiTotalsStream, {}), (fs.DailyRevenueStream, {})])
+    (fs.KpiTotalsStream, {}), (fs.DailyRevenueStream, {}), (fs.DailyRevenueStream, {"late_after_micros": 7 * 86400 * 10**6})])
 def test_only_needed_columns_of_new_rows_are_stored(spark, job_class, kwargs):
     job = run_in_two_parts(spark, job_class, **kwargs)
     stored = spark.read.parquet(f"{job.state}/seen_rows")
