@@ -178,3 +178,6 @@ def test_only_needed_columns_of_new_rows_are_stored(spark, job_class, kwargs):
     job = run_in_two_parts(spark, job_class, **kwargs)
     stored = spark.read.parquet(f"{job.state}/seen_rows")
     assert stored.count() == len(set(ALL)) and not {"product", "category", "region"} & set(stored.columns)
+    if kwargs:
+        assert [r.late.product for r in stored.where("late is not null").collect()] == ["Rug"]
+        assert job.late_rows().columns == ORDER_LINES_SCHEMA.names
