@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 # Marker written for a null cell; an empty string is written as "".
 NULL_MARKER = "\\N"
 
+#: Rows of a file at most. A file whose texts may hold line breaks is read by a single task.
+ROWS_PER_FILE = 1_000_000
+
 _COMMON = {
     "header": "true",
     "nullValue": NULL_MARKER,
@@ -64,7 +67,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     escaped = df.select(*[
         F.when(_col(c).startswith("\\"), F.concat(F.lit("\\"), _col(c))).otherwise(_col(c)).alias(c)
         if c in text else _col(c) for c in df.columns])
-    escaped.write.mode(mode).options(**_WRITE).csv(path)
+    escaped.write.mode(mode).options(**_WRITE, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.plans import building_blocks as bb
+from ledgerflow.sources import csv_io
 from tests.compare import assert_same
 
 CASES = [
@@ -37,3 +38,11 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), data_dir, sql, ordered)
+
+
+def test_csv_is_written_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(95).selectExpr("id", "concat('a\n', id) as text").coalesce(1)
+    csv_io.write_csv(rows, str(tmp_path / "out"))
+    read = csv_io.read_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert len(read.inputFiles()) == 10 and sorted(read.collect()) == rows.collect()
