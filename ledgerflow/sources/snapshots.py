@@ -110,20 +110,21 @@ class LatestVersionTable:
     def read(self) -> DataFrame | None:
         return self._combined(self.log.entries())
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+    def merge(self, batch: DataFrame, batch_id: str, one_per_key: bool = False) -> bool:
         """Merge ``batch``: per key, the row with the latest version wins; a record
-        older than the one held never replaces it. False if already merged."""
+        older than the one held never replaces it. False if already merged. A batch that
+        is known to hold ``one_per_key``, and no null keys, isn't grouped again."""
         entries = self.log.entries(batch_id)
         if batch_id in {e.batch_id for e in entries}:
             return False
         seq = (entries[-1].seq if entries else 0) + 1
         base, deltas = self._parts(entries)
-        if not base or len(deltas) + 1 >= self.compact_every:
-            current = self._combined(entries)
-            combined = batch if current is None else current.select(*batch.columns).unionByName(batch)
-            latest_per_key(combined, self.keys, self.version).write.mode("overwrite").parquet(self.log.folder(seq))
-            self.log.append(seq, batch_id, "base")
-        else:
-            latest_per_key(batch, self.keys, self.version).write.mode("overwrite").parquet(self.log.folder(seq))
-            self.log.append(seq, batch_id, "delta")
+        compact = not base or len(deltas) + 1 >= self.compact_every
+        current = self._combined(entries) if compact else None
+        if current is not None:
+            batch = latest_per_key(current.select(*batch.columns).unionByName(batch), self.keys, self.version)
+        elif not one_per_key:
+            batch = latest_per_key(batch, self.keys, self.version)
+        batch.write.mode("overwrite").parquet(self.log.folder(seq))
+        self.log.append(seq, batch_id, "base" if compact else "delta")
         return True

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import revenue, strict_date
 from ledgerflow.operators.dashboard import ROLLUP_KEYS, datasets, kpi_cards
 from ledgerflow.operators.quality import latest_per_key
-from ledgerflow.plans.current import ORDER_LINE_KEYS, current_lines_table, merge_current
+from ledgerflow.plans.current import ORDER_LINE_KEYS, current_lines_table
 from ledgerflow.sources.snapshots import VersionedTable
 from ledgerflow.sources.tables import literal_rows
 from ledgerflow.sources.workspace import materialize
@@ -41,8 +41,7 @@ class LiveDashboard:
         self.lines = current_lines_table(spark, os.path.join(state_dir, "current"))
         self.rollup = VersionedTable(spark, os.path.join(state_dir, "rollup"))
 
-    def _corrected(self, batch: DataFrame, rollup: DataFrame | None) -> DataFrame:
-        latest = materialize(latest_per_key(batch, ORDER_LINE_KEYS, "ingested_at"))
+    def _corrected(self, latest: DataFrame, rollup: DataFrame | None) -> DataFrame:
         held = self.lines.read()
         change = _measures(latest, 1)
         if held is not None:
@@ -53,8 +52,9 @@ class LiveDashboard:
         return both.groupBy(*ROLLUP_KEYS).agg(*(F.sum(m).alias(m) for m in _MEASURES)).where("rows <> 0")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.rollup.update(lambda rollup: self._corrected(batch, rollup), str(batch_id))
-        merge_current(self.lines, batch, str(batch_id))
+        latest = materialize(latest_per_key(batch, ORDER_LINE_KEYS, "ingested_at"))
+        self.rollup.update(lambda rollup: self._corrected(latest, rollup), str(batch_id))
+        self.lines.merge(latest, str(batch_id), one_per_key=True)
         rollup = self._shown()
         for name, df in {"kpi_cards": kpi_cards(rollup), **datasets(rollup)}.items():
             df.write.mode("overwrite").parquet(os.path.join(self._datasets(), name))

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import current, sales
-from ledgerflow.sources.tables import literal_rows, rows_so_far
+from ledgerflow.sources import snapshots
+from ledgerflow.sources.tables import ORDER_LINES_SCHEMA, literal_rows, rows_so_far
 from tests.compare import assert_same
 
 CASES = [
@@ -86,3 +88,14 @@ def test_only_a_missing_path_reads_as_an_empty_table(spark, tmp_path):
     assert rows_so_far(spark, str(tmp_path / "none"), "parquet", "a int").count() == 0
     with pytest.raises(AnalysisException):
         rows_so_far(spark, str(tmp_path), "parquet", "a int, a int")
+
+
+def test_batches_with_one_row_per_key_are_stored_as_they_are(spark, tmp_path):
+    table = snapshots.LatestVersionTable(spark, str(tmp_path / "t"), ["k"], "v", compact_every=3)
+    held = {}
+    for i in range(5):
+        rows = [(k, (7 * i + k) % 5) for k in range(i, i + 3)]
+        assert table.merge(literal_rows(spark, rows, "k int, v int"), f"b{i}", one_per_key=True)
+        for k, v in rows:
+            held[k] = max(v, held.get(k, v))
+        assert dict(map(tuple, table.read().collect())) == held
