@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,11 +109,12 @@ WHERE order_date IS NOT NULL AND price IS NOT NULL AND price >= 0 AND quantity I
 
 def quarantine_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw lines into ``status=valid`` and ``status=quarantine`` (with the
-    first broken rule) under ``out_dir`` in one partitioned write; return the
-    quarantine."""
+    first broken rule) under ``out_dir``; return the quarantine.
+
+    Each part is written by itself, as the lines are read: one write for both would
+    first sort them by status in memory."""
     out = out_dir or run_dir(spark, "invalid_order_lines")
     flagged = quality.flag_invalid_order_lines(read_table(spark, data_dir, "order_lines"))
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    split = flagged.withColumn("status", status)
-    split.write.mode("overwrite").partitionBy("status").parquet(out)
-    return _part(spark, out, split, "quarantine")
+    for status, rows in (("valid", flagged.where("reason is null")), ("quarantine", flagged.where("reason is not null"))):
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"status={status}"))
+    return _part(spark, out, flagged.withColumn("status", F.lit("")), "quarantine")

@@ -99,3 +99,11 @@ def test_batches_with_one_row_per_key_are_stored_as_they_are(spark, tmp_path):
         for k, v in rows:
             held[k] = max(v, held.get(k, v))
         assert dict(map(tuple, table.read().collect())) == held
+
+
+def test_both_parts_exist_when_no_line_is_invalid(spark, tmp_path):
+    lines = literal_rows(spark, [(1, 1, 7, 100, "Toys", "Ball", 10, 2, "North", "2024-03-01", "Online", datetime(2024, 3, 1))], ORDER_LINES_SCHEMA)
+    lines.write.parquet(str(tmp_path / "in" / "order_lines.parquet"))
+    assert current.quarantine_order_lines(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 0
+    counts = {s: spark.read.parquet(str(tmp_path / "out" / f"status={s}")).count() for s in ("valid", "quarantine")}
+    assert counts == {"valid": 1, "quarantine": 0}
