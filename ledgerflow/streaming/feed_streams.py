@@ -58,19 +58,26 @@ class SeenKeys:
 
         Only ``columns`` (default: the keys) are moved and stored beside the hashes.
         They must follow from the keys, so that rows with equal keys are equal."""
+        rows = self._unseen(batch, batch_id, *(columns or self.keys))
+        folder = os.path.join(self.root, f"batch={batch_id}")
+        rows.write.mode("overwrite").partitionBy("_part").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder).drop("_part", "_a", "_b")
+
+    def _unseen(self, batch: DataFrame, batch_id: int, *columns: str | Column) -> DataFrame:
+        """The new rows with the part and hashes of their keys. The batch is dealt out by
+        these in ranges, together with the hashes stored before: rows move once, equal
+        keys meet in one task, and a part is written to one file, or to several if large."""
         values = [v for c in self.keys for v in (F.col(c), F.col(c).isNull())]
         part = F.coalesce(self.part.cast("string"), F.lit("none")).alias("_part")
-        kept = batch.select(*(columns or self.keys))
-        rows = batch.select(*(columns or self.keys), part, F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b")).distinct()
+        key = ["_part", "_a", "_b"]
+        rows = batch.select(part, F.xxhash64(*values).alias("_a"), F.xxhash64(F.lit(1), *values).alias("_b"), F.struct(*columns).alias("_row"))
         if batch_id:
             parts = F.broadcast(batch.select(part).distinct())
             seen = (self.spark.read.schema("_a long, _b long, batch long, _part string").parquet(self.root)
-                    .filter(F.col("batch") < batch_id).join(parts, "_part", "left_semi"))
-            rows = rows.join(seen, ["_part", "_a", "_b"], "left_anti")
-        folder = os.path.join(self.root, f"batch={batch_id}")
-        # Rows of one part go to one file, or to several where there are many.
-        rows.hint("rebalance", "_part").write.mode("overwrite").partitionBy("_part").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*kept.columns)
+                    .filter(F.col("batch") < batch_id).join(parts, "_part", "left_semi").select(*key))
+            rows = rows.unionByName(seen, allowMissingColumns=True)
+        found = rows.repartitionByRange(*key).groupBy(*key).agg(F.first("_row").alias("_row"), F.max(F.isnull("_row")).alias("_seen"))
+        return found.filter(~F.col("_seen")).select(*key, "_row.*")
 
 
 def distinct_arrivals(spark: SparkSession, state_dir: str) -> SeenKeys:

@@ -4,6 +4,7 @@ in between, against answers computed directly from the rows."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 from collections import Counter, defaultdict
 
@@ -172,6 +173,15 @@ def test_new_rows_are_stored_once_in_few_files(spark, tmp_path):
         assert len(new.inputFiles()) == 2
 
 
+def test_new_rows_are_moved_once(spark, tmp_path, capsys):
+    """Beside the rows, only the short list of the batch's parts is shuffled."""
+    seen = fs.SeenKeys(spark, str(tmp_path / "seen"), ["k"], F.col("k") % 2)
+    for batch_id, shuffles in ((0, ["range"]), (1, ["range", "hash"])):
+        seen._unseen(spark.range(9).toDF("k"), batch_id, "k").explain()
+        assert re.findall(r" Exchange (\w+)partitioning", capsys.readouterr().out) == shuffles
+        seen.new(spark.range(9).toDF("k"), batch_id)
+
+
 @pytest.mark.parametrize("job_class, kwargs", [
     (fs.KpiTotalsStream, {}), (fs.DailyRevenueStream, {}), (fs.DailyRevenueStream, {"late_after_micros": 7 * 86400 * 10**6})])
 def test_only_needed_columns_of_new_rows_are_stored(spark, job_class, kwargs):
