@@ -107,3 +107,14 @@ def test_both_parts_exist_when_no_line_is_invalid(spark, tmp_path):
     assert current.quarantine_order_lines(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 0
     counts = {s: spark.read.parquet(str(tmp_path / "out" / f"status={s}")).count() for s in ("valid", "quarantine")}
     assert counts == {"valid": 1, "quarantine": 0}
+
+
+def test_lines_are_dealt_out_by_key_before_they_are_compared(spark, tmp_path, capsys):
+    """Comparing them before that as well would sort, and spill, all rows of a task."""
+    table = snapshots.LatestVersionTable(spark, str(tmp_path / "t"), ["k"], "v")
+    for i in range(2):
+        table.merge(literal_rows(spark, [(1, i, "a"), (1, i + 1, "b"), (None, 5, "c")], "k int, v int, name string"), f"b{i}")
+    table.read().explain()
+    above, exchange, below = capsys.readouterr().out.partition(" Exchange ")
+    assert exchange and "Aggregate" in above and "Aggregate" not in below
+    assert list(map(tuple, table.read().collect())) == [(1, 2, "b")]
