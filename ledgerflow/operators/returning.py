@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import strict_date
@@ -27,17 +27,24 @@ def order_habits(sales: DataFrame, as_of: date, days: int, periods: int) -> Data
     known = (sales.select("customer_id", "order_id", strict_date("order_date").alias("day"), "ingested_at")
              .where(F.col("customer_id").isNotNull() & (F.col("day") < end) & (F.col("ingested_at") < end.cast("timestamp_ntz"))))
     orders = known.groupBy("customer_id", "order_id", "day").agg(F.min("ingested_at").alias("arrived"))
-    on = F.explode(F.array(*[F.date_sub(end, days * i) for i in range(periods + 1)]))
-    before = (F.col("day") < F.col("on")) & (F.col("arrived") < F.col("on").cast("timestamp_ntz"))
-    age = F.datediff("on", "day")
-    return (orders.withColumn("on", on).where(age > -days).groupBy("customer_id", "on").agg(
-                F.count_if(before).alias("orders"),
-                F.count_if(before & (age <= days)).alias("orders_in_period"),
-                F.count_if(before & (age <= 365)).alias("orders_in_year"),
-                F.max(F.when(before, age)).alias("days_since_first"),
-                F.min(F.when(before, age)).alias("days_since_last"),
-                F.max(F.when(age <= 0, 1.0).otherwise(0.0)).alias("returned"))
-            .where("orders > 0"))
+    # Each customer is one group with the figures of all days side by side; a group per day
+    # would multiply the memory that a task needs.
+    habits = [F.struct(on.alias("on"), *(f.alias(name) for name, f in _habits_on(on, days).items()))
+              for on in (F.date_sub(end, days * i) for i in range(periods + 1))]
+    return (orders.groupBy("customer_id").agg(F.array(*habits).alias("habits"))
+            .select("customer_id", F.inline("habits")).where("orders > 0"))
+
+
+def _habits_on(on: Column, days: int) -> dict[str, Column]:
+    """Aggregates of one customer's orders: the :data:`FEATURES` on a day, and ``returned``."""
+    before = (F.col("day") < on) & (F.col("arrived") < on.cast("timestamp_ntz"))
+    age = F.datediff(on, "day")
+    return {"orders": F.count_if(before),
+            "orders_in_period": F.count_if(before & (age <= days)),
+            "orders_in_year": F.count_if(before & (age <= 365)),
+            "days_since_first": F.max(F.when(before, age)),
+            "days_since_last": F.min(F.when(before, age)),
+            "returned": F.max(F.when((age <= 0) & (age > -days), 1.0).otherwise(0.0))}
 
 
 def return_probabilities(sales: DataFrame, as_of: date, days: int = 90, periods: int = 4) -> DataFrame:

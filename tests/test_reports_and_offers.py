@@ -86,6 +86,19 @@ def test_returning_customers_rank_above_others(spark, request, which):
     assert all(abs(unseen[c] - p) < 0.01 for c, p in got.items())
 
 
+def test_order_habits_take_one_group_per_customer(spark, capsys):
+    schema = "customer_id long, order_id long, order_date string, ingested_at timestamp_ntz"
+    lines = [(1, 1, "2024-01-01", datetime(2024, 1, 2)), (1, 1, "2024-01-01", datetime(2024, 1, 3)), (1, 2, "2024-09-01", datetime(2024, 9, 1)),
+             (2, 3, "2024-06-01", datetime(2024, 9, 1)), (3, 4, "2024-09-30", datetime(2024, 9, 30))]
+    habits = returning.order_habits(spark.createDataFrame(lines, schema), date(2024, 10, 1), 90, 1)
+    habits.explain()
+    plan = capsys.readouterr().out
+    assert "Generate" in plan.partition("Aggregate")[0] and "Generate" not in plan.partition("Aggregate")[2]
+    now, before = date(2024, 10, 1), date(2024, 7, 3)
+    assert {tuple(r) for r in habits.collect()} == {
+        (1, now, 2, 1, 2, 274, 30, 0.0), (1, before, 1, 0, 1, 184, 184, 1.0), (2, now, 1, 0, 1, 122, 122, 0.0), (3, now, 1, 1, 1, 1, 1, 0.0)}
+
+
 def test_return_chances_without_a_past_to_learn_from(spark):
     schema = "customer_id long, order_id long, order_date string, ingested_at timestamp_ntz"
     lines = [(1, 1, "2024-09-30", datetime(2024, 9, 30)), (2, None, "2024-09-29", datetime(2024, 9, 30)), (3, 3, "2024-9-1", datetime(2024, 9, 2)),
